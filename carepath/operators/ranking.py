@@ -91,3 +91,20 @@ def dense_rank_values(df: DataFrame, col: str, out: str = "rank", base: int = 1)
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
     ranked = global_row_number(distinct, [col], out)
     return ranked.withColumn(out, (F.col(out) - 1 + base).cast("long"))
+
+
+def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[str], out: str = "rank",
+                size_col: str | None = None) -> DataFrame:
+    """1-based rank inside each group of ``group_cols`` by ``order_cols``.
+
+    Computed as one global rank over (group, order) minus the group's first
+    rank, so a very large group is still spread over many tasks.  Group columns
+    must be non-null; (group, order) must be unique per row.
+    """
+    g = global_row_number(df, group_cols + order_cols, "_grank")
+    starts = g.groupBy(*group_cols).agg(F.min("_grank").alias("_gstart"),
+                                        F.count(F.lit(1)).alias("_gsize"))
+    out_df = g.join(starts, group_cols).withColumn(out, F.col("_grank") - F.col("_gstart") + 1)
+    if size_col:
+        out_df = out_df.withColumn(size_col, F.col("_gsize"))
+    return out_df.drop("_grank", "_gstart", "_gsize")
