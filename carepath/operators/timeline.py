@@ -95,16 +95,19 @@ def secondary_sets(prepared: DataFrame, dim: DataFrame) -> DataFrame:
 
 def number_within(df: DataFrame, key: str, order: str, carry: list[str],
                   hot_rows: int = HOT_ROWS, slice_rows: int = SLICE_ROWS,
-                  max_hot: int = MAX_HOT_KEYS) -> DataFrame:
+                  max_hot: int = MAX_HOT_KEYS, out_col: str = "visit") -> DataFrame:
     """Add ``visit`` (1-based position within ``key`` by ``order``) and
     ``prev_<c>`` for every ``c`` in ``carry`` (null on the first row).
 
-    ``order`` is a TIMESTAMP_NTZ, unique within a key.  Keys with more than
+    ``order`` is a TIMESTAMP_NTZ or an integer, unique within a key.  Keys with more than
     ``hot_rows`` rows are cut into time slices of about ``slice_rows`` rows; the
     list of such keys is bounded by ``max_hot`` and broadcast.  A key left off
     the list is still numbered correctly, in one task.
     """
-    om = micros_between(_epoch(), F.col(order))
+    if dict(df.dtypes)[order].startswith("timestamp"):
+        om = micros_between(_epoch(), F.col(order))
+    else:
+        om = F.col(order).cast("long")
     hot = (df.groupBy(key)
            .agg(F.count(F.lit(1)).alias("_cnt"), F.min(om).alias("_lo"), F.max(om).alias("_hi"))
            .where(F.col("_cnt") > hot_rows)
@@ -130,7 +133,7 @@ def number_within(df: DataFrame, key: str, order: str, carry: list[str],
         F.lag("_last").over(w2).alias("_prev"))
 
     out = numbered.join(summary, [key, "_slice"])
-    out = out.withColumn("visit", (F.col("_off") + F.col("_rn")).cast("int"))
+    out = out.withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("int"))
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_prev.{c}"))
                              .otherwise(F.col(f"_lag_{c}")))

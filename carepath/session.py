@@ -25,9 +25,15 @@ DEFAULT_CONF = {
 
 def build_session(master: str | None = None, app: str = "carepath",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs rely on."""
+                  extra: dict[str, str] | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs rely on.
+
+    ``driver_memory`` matters for local sessions, where the driver also runs
+    every task."""
     builder = SparkSession.builder.appName(app)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
