@@ -14,7 +14,8 @@ from carepath.operators.codes import annotate_codes, code_dimension, flatten_hie
 from carepath.operators.timeline import OUTPATIENT_CARE, build_timeline as timeline_of, ingest
 from carepath.operators.timeline import timeline_counts
 from carepath.sources.sinks import write_csv, write_parquet
-from carepath.sources.tables import read_table
+from carepath.sources.stages import stage
+from carepath.sources.tables import read_table, table_path
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,12 @@ def _tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled timeline of the extract in ``data_dir``."""
-    return timeline_of(_rows(spark, data_dir), _tree(spark, data_dir))
+    """The labelled timeline of the extract in ``data_dir``, as a stage table.
+
+    Built once per set of input files (and library version) and read by every
+    job downstream of the timeline."""
+    return stage(spark, "timeline", [table_path(data_dir, "episode_rows"), table_path(data_dir, "code_tree")],
+                 lambda: timeline_of(_rows(spark, data_dir), _tree(spark, data_dir)))
 
 
 # ---------------------------------------------------------------- ingest, timeline
@@ -45,7 +50,7 @@ def ingest_extracts_job(spark: SparkSession, data_dir: str, out_path: str) -> di
 
 def build_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, merge, map codes, number visits and flag 30-day readmissions."""
-    return timeline(spark, data_dir)
+    return timeline_of(_rows(spark, data_dir), _tree(spark, data_dir))
 
 
 def build_timeline_job(spark: SparkSession, data_dir: str, out_path: str) -> dict:
@@ -213,7 +218,7 @@ def secondary_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def code_block_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeline episodes with the block range and block label of the main code."""
     tree = _tree(spark, data_dir)
-    tl = timeline_of(_rows(spark, data_dir), tree).select("person_id", "start", "main_code")
+    tl = timeline(spark, data_dir).select("person_id", "start", "main_code")
     out = annotate_codes(tl, "main_code", code_dimension(tree), "m_", want=("block", "block_label"))
     return out.select("person_id", "start", "main_code", F.col("m_block").alias("main_block"),
                       F.col("m_block_label").alias("block_label"))

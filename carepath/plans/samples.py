@@ -14,6 +14,7 @@ from carepath.operators import splits
 from carepath.operators.neighbours import knn_within
 from carepath.operators.ranking import global_row_number, uniform
 from carepath.session import shared_dir
+from carepath.sources.stages import input_fingerprint
 from carepath.sources.tables import read_table, table_path
 
 
@@ -158,14 +159,6 @@ def select_trials(spark: SparkSession, data_dir: str, patience: int = 5, min_del
 
 # ---------------------------------------------------------------- stored folds
 
-def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of every input file's path, size and modification time (contents unread)."""
-    files = (spark.read.format("binaryFile").load(paths)
-             .select("path", "length", "modificationTime").orderBy("path").collect())
-    text = "|".join(f"{r['path']}:{r['length']}:{r['modificationTime']}" for r in files)
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).limit(1).collect()
