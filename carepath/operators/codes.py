@@ -37,33 +37,33 @@ MISSING_CODE_TEXTS = ["", "NAN", "-"]
 LOOKUP_KINDS = ["category", "subcategory"]
 
 
-def flatten_hierarchy(tree: DataFrame, doublings: int = 4) -> DataFrame:
+def flatten_hierarchy(tree: DataFrame, doublings: int = 3) -> DataFrame:
     """Every code with its depth, chapter (root) and outermost block, plus titles.
 
     The path of a code follows parent links until a null parent or a parent
     missing from the table.  Paths are built by pointer doubling: each step
     appends the path of the node the current path ends on, so ``doublings``
-    joins cover ``2 ** doublings`` levels.  A path still open after that stops
-    the job with an error instead of being cut short.
+    joins cover ``2 ** doublings`` levels.  Each level is one row per node of
+    a size-checked table; it is cached so the next level reads it once.  A
+    path still open at the end stops the job with an error.
     """
     nodes = tree.select("code", "parent", "kind", "title")
-    node = F.struct(F.col("code").alias("c"), F.col("kind").alias("k"), F.col("title").alias("t"))
-    cur = nodes.select("code", F.array(node).alias("path"), F.col("parent").alias("next"))
-    # A parent that is not a code of the table ends the path.
-    # Every frame joined below has one row per node, so one size check covers all.
     ship = F.broadcast if fits(nodes) else (lambda d: d)
-    cur = cur.join(ship(nodes.select(F.col("code").alias("_known"))),
-                   F.col("next") == F.col("_known"), "left") \
-        .select("code", "path", F.col("_known").alias("next"))
+    node = F.struct(F.col("code").alias("c"), F.col("kind").alias("k"), F.col("title").alias("t"))
+    known = nodes.select(F.col("code").alias("_known"))
+    cur = (nodes.join(ship(known), F.col("parent") == F.col("_known"), "left")
+           .select("code", F.array(node).alias("path"), F.col("_known").alias("next")))
+    levels = []
     for _ in range(doublings):
+        cur = cur.cache()
+        levels.append(cur)
         other = ship(cur.select(F.col("code").alias("_c"), F.col("path").alias("_path"),
-                                             F.col("next").alias("_next")))
+                                F.col("next").alias("_next")))
         cur = (cur.join(other, F.col("next") == F.col("_c"), "left")
                .select("code",
                        F.when(F.col("_c").isNull(), F.col("path"))
                        .otherwise(F.concat(F.col("path"), F.col("_path"))).alias("path"),
-                       F.when(F.col("_c").isNull(), F.lit(None).cast("string"))
-                       .otherwise(F.col("_next")).alias("next")))
+                       F.col("_next").alias("next")))
     blocks = F.filter(F.col("path"), lambda x: x["k"] == "block")
     last = F.element_at(F.col("path"), -1)
     flat = cur.select(

@@ -99,6 +99,28 @@ def imbalance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("positives") > 0, F.col("negatives") / F.col("positives")).alias("ratio"))
 
 
+def _segments(per_x: DataFrame, buckets: int = M.SCORE_BUCKETS) -> DataFrame:
+    """Consecutive distinct FPRs of each fold as segments (x0, y0) -> (x1, y1).
+
+    The next point is found inside a fixed FPR bucket by a window; for a
+    bucket's last point it is the first point of the next non-empty bucket,
+    from a per-bucket summary (at most ``buckets`` rows per fold)."""
+    b = F.least(F.floor(F.col("fpr") * buckets), F.lit(buckets - 1)).cast("int")
+    tagged = per_x.withColumn("_b", b)
+    w = Window.partitionBy("model", "fold", "_b").orderBy("fpr")
+    inner = tagged.select("model", "fold", "_b", F.col("fpr").alias("x0"), F.col("hi").alias("y0"),
+                          F.lead("fpr").over(w).alias("_x1"), F.lead("lo").over(w).alias("_y1"))
+    firsts = tagged.groupBy("model", "fold", "_b").agg(F.min_by(F.struct("fpr", "lo"), "fpr").alias("_f"))
+    wb = Window.partitionBy("model", "fold").orderBy("_b")
+    nxt = firsts.select(F.col("model").alias("_m"), F.col("fold").alias("_fo"), F.col("_b").alias("_bb"),
+                        F.lead("_f").over(wb).alias("_n"))
+    joined = inner.join(nxt, (F.col("model") == F.col("_m")) & (F.col("fold") == F.col("_fo"))
+                        & (F.col("_b") == F.col("_bb")))
+    return joined.select("model", "fold", "x0", "y0",
+                         F.coalesce("_x1", F.col("_n.fpr")).alias("x1"),
+                         F.when(F.col("_x1").isNotNull(), F.col("_y1")).otherwise(F.col("_n.lo")).alias("y1"))
+
+
 def mean_roc(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
     """Per-fold ROC curves interpolated on a grid of ``points`` FPRs and averaged.
 
@@ -110,9 +132,7 @@ def mean_roc(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame
     pts = M.roc_points(M.score_points(M.score_counts(df, ["model", "fold"]), ["model", "fold"]),
                        ["model", "fold"]).where(F.col("fpr").isNotNull())
     per_x = pts.groupBy("model", "fold", "fpr").agg(F.max("tpr").alias("hi"), F.min("tpr").alias("lo"))
-    w = Window.partitionBy("model", "fold").orderBy("fpr")
-    seg = per_x.select("model", "fold", F.col("fpr").alias("x0"), F.col("hi").alias("y0"),
-                       F.lead("fpr").over(w).alias("x1"), F.lead("lo").over(w).alias("y1"))
+    seg = _segments(per_x)
     last = float(points - 1)
     gi = F.explode(F.sequence(F.floor(F.col("x0") * last).cast("int"),
                               F.least(F.ceil(F.coalesce("x1", "x0") * last).cast("int"), F.lit(points - 1))))

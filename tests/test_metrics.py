@@ -56,3 +56,54 @@ def test_class_reports(spark, table_dir):
     assert all(len(r["line"]) == 80 + 2 + 4 * 10 + 3 * 2 for r in lines)
     dec = {r["key"]: r["pred"] for r in E.decide_classes(spark, d).collect() if r["kind"] == "class"}
     assert dec == {1: 0, 2: 1, 3: 0, 4: 2, 5: None}
+
+
+def _mean_roc_reference(rows, points=100):
+    """Plain-Python mean ROC: per fold, interpolate between consecutive distinct FPRs."""
+    out = {}
+    grid = [i / (points - 1) for i in range(points)]
+    by_fold = {}
+    for _, _, fold, label, score in rows:
+        by_fold.setdefault(fold, []).append((score, label))
+    curves = []
+    for fold, items in by_fold.items():
+        p = sum(1 for _, y in items if y == 1)
+        n = len(items) - p
+        if p == 0 or n == 0:
+            continue
+        pts = [(0.0, 0.0)]
+        for t in sorted({s for s, _ in items}, reverse=True):
+            tp = sum(1 for s, y in items if s >= t and y == 1)
+            fp = sum(1 for s, y in items if s >= t and y != 1)
+            pts.append((fp / n, tp / p))
+        xs = sorted({x for x, _ in pts})
+        hi = {x: max(y for xx, y in pts if xx == x) for x in xs}
+        lo = {x: min(y for xx, y in pts if xx == x) for x in xs}
+        vals = []
+        for i, g in enumerate(grid):
+            if i == 0:
+                vals.append(0.0)
+            elif g in hi:
+                vals.append(hi[g])
+            else:
+                x0 = max(x for x in xs if x < g)
+                x1 = min(x for x in xs if x > g)
+                vals.append(hi[x0] + (lo[x1] - hi[x0]) * (g - x0) / (x1 - x0))
+        curves.append(vals)
+    mean = [sum(c[i] for c in curves) / len(curves) for i in range(points)]
+    mean[-1] = 1.0
+    auc = sum((grid[i] - grid[i - 1]) * (mean[i] + mean[i - 1]) / 2 for i in range(1, points))
+    return mean, auc
+
+
+def test_mean_roc_matches_reference(spark, table_dir):
+    # Made-up scores: three folds, ties, one fold with very few rows.
+    rng = random.Random(5)
+    rows = [(i, "m", i % 3, rng.randint(0, 1), round(rng.random(), 2)) for i in range(240)]
+    rows += [(500, "m", 3, 1, 0.4), (501, "m", 3, 0, 0.4)]
+    d = table_dir("binary_scores", rows, BINARY_SCORES)
+    got = sorted((r["i"], r["mean_tpr"], r["mean_auc"]) for r in E.mean_roc(spark, d).collect())
+    mean, auc = _mean_roc_reference(rows)
+    assert [g[0] for g in got] == list(range(100))
+    assert [g[1] for g in got] == pytest.approx(mean)
+    assert got[0][2] == pytest.approx(auc)
