@@ -277,3 +277,65 @@ GROUP BY s.raw"""
 CODE_BLOCK_ANNOTATION_SQL = f"""
 WITH timeline AS ({_timeline_sql(", s.main_block_label")})
 SELECT person_id, start, main_code, main_block, main_block_label AS block_label FROM timeline"""
+
+
+INGEST_EXTRACTS_SQL = f"""
+WITH ids AS (
+    SELECT person_id, dense_rank() OVER (ORDER BY person_id) AS patient_id
+    FROM (SELECT DISTINCT person_id FROM episode_rows WHERE person_id IS NOT NULL)
+)
+SELECT e.*, i.patient_id, {_age_group('e.age_band')} AS age_group
+FROM episode_rows e JOIN ids i ON i.person_id = e.person_id"""
+
+READMISSION_DATASET_SQL = on_timeline("""
+SELECT patient_id, row_key, care, department, urgency, sex, patients, age_band, secondary_text,
+       secondary_chapters, main_chapter, stay_hours, visit, readmission AS label
+FROM timeline""")
+
+DIAGNOSIS_DATASET_SQL = f"""
+WITH timeline AS ({TIMELINE_SQL}),
+complete AS (
+    SELECT patient_id, row_key, care, department, urgency, sex, patients, age_band, secondary_chapters,
+           stay_hours, visit, readmission, main_chapter AS label
+    FROM timeline
+    WHERE patient_id IS NOT NULL AND care IS NOT NULL AND department IS NOT NULL AND urgency IS NOT NULL
+      AND sex IS NOT NULL AND patients IS NOT NULL AND age_band IS NOT NULL AND secondary_chapters IS NOT NULL
+      AND stay_hours IS NOT NULL AND visit IS NOT NULL AND readmission IS NOT NULL AND main_chapter IS NOT NULL
+)
+SELECT * FROM complete WHERE label IN (SELECT label FROM complete GROUP BY label HAVING count(*) >= 1001)"""
+
+EXTRACT_QUALITY_REPORT_SQL = f"""
+WITH RECURSIVE {DIM_CTES},
+src AS (SELECT main_code AS raw FROM episode_rows),
+{code_map_cte('cmap', 'src')},
+r AS (
+    SELECT e.*, {_ts('e.start_text')} AS s, {_ts('e.end_text')} AS t, m.missing, m.known
+    FROM episode_rows e JOIN cmap m ON m.raw IS NOT DISTINCT FROM e.main_code
+),
+copies AS (
+    SELECT count(*) AS n FROM episode_rows
+    GROUP BY source_file, sheet, person_id, start_text, end_text, main_code, main_text, secondary_text, care,
+             department, location, urgency, sex, age_band, year, month, patients, loaded_at
+),
+episodes AS (
+    SELECT count(*) AS n FROM r WHERE person_id IS NOT NULL AND s IS NOT NULL GROUP BY person_id, s
+)
+SELECT 'person_missing' AS "check", count(*) FILTER (WHERE person_id IS NULL) AS rows FROM r
+UNION ALL SELECT 'start_unreadable', count(*) FILTER (WHERE s IS NULL) FROM r
+UNION ALL SELECT 'end_unreadable', count(*) FILTER (WHERE t IS NULL) FROM r
+UNION ALL SELECT 'end_before_start', count(*) FILTER (WHERE t < s) FROM r
+UNION ALL SELECT 'main_code_missing', count(*) FILTER (WHERE missing) FROM r
+UNION ALL SELECT 'main_code_unknown', count(*) FILTER (WHERE NOT missing AND NOT known) FROM r
+UNION ALL SELECT 'sex_invalid', count(*) FILTER (WHERE upper({_strip('sex')}) IS DISTINCT FROM 'M'
+                                                 AND upper({_strip('sex')}) IS DISTINCT FROM 'K') FROM r
+UNION ALL SELECT 'age_band_invalid', count(*) FILTER (WHERE {_age_group('age_band')} = -1) FROM r
+UNION ALL SELECT 'repeated_row', coalesce(sum(n - 1), 0) FROM copies
+UNION ALL SELECT 'multi_row_episode', coalesce(sum(n) FILTER (WHERE n > 1), 0) FROM episodes"""
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH timeline AS ({TIMELINE_SQL}),
+u AS (
+    SELECT row_key, ('0x' || substr(md5('42:holdout:' || row_key::VARCHAR), 1, 13))::BIGINT / 4503599627370496.0 AS u
+    FROM timeline
+)
+SELECT row_key, row_number() OVER (ORDER BY u, row_key) <= ceil(0.3 * count(*) OVER ()) AS is_test FROM u"""

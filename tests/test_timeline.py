@@ -21,6 +21,13 @@ def _duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _plain(v):
+    """Nested arrays and lists as plain nested lists."""
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_plain(x) for x in v]
+    return v
+
+
 def _same(a: pd.DataFrame, b: pd.DataFrame, key: list[str]) -> None:
     assert list(a.columns) == list(b.columns)
     assert len(a) == len(b)
@@ -30,7 +37,7 @@ def _same(a: pd.DataFrame, b: pd.DataFrame, key: list[str]) -> None:
         x, y = a[c], b[c]
         if x.dtype == object and len(x) and isinstance(x.dropna().iloc[0] if x.notna().any() else None,
                                                         (list, np.ndarray)):
-            assert all(list(p) == list(q) for p, q in zip(x, y)), c
+            assert all(_plain(p) == _plain(q) for p, q in zip(x, y)), c
         elif x.dtype.kind == "f" or y.dtype.kind == "f":
             assert np.allclose(x.astype(float), y.astype(float), equal_nan=True), c
         else:
