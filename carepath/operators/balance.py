@@ -211,6 +211,9 @@ def neighbour_synthesis(members: DataFrame, plans: list[ClassPlan], group_cols:
     value), and neighbours are searched in the same pool.
     """
     spark = members.sparkSession
+    if not any(p.add > 0 for p in plans):
+        return members.select(*group_cols, F.col(id_col).alias("base_id"),
+                              F.col(id_col).alias("neighbour_id"), vec_col).limit(0)
     tagged = members.withColumn("_pu", uniform(seed, "pool", id_col))
     ranked = rank_within(tagged, group_cols, ["_pu", id_col], "_mrank").drop("_pu")
     if pool is not None:

@@ -49,8 +49,12 @@ def ingest_extracts_job(spark: SparkSession, data_dir: str, out_path: str) -> di
 
 
 def build_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, merge, map codes, number visits and flag 30-day readmissions."""
-    return timeline_of(_rows(spark, data_dir), _tree(spark, data_dir))
+    """Clean, merge, map codes, number visits and flag 30-day readmissions.
+
+    The timeline is written once as a stage table (see ``timeline``) and read
+    back, so every later job over the same extract reads it instead of
+    rebuilding it."""
+    return timeline(spark, data_dir)
 
 
 def build_timeline_job(spark: SparkSession, data_dir: str, out_path: str) -> dict:
