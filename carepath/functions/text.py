@@ -110,13 +110,14 @@ def map_values(c: Column | str, mapping: dict) -> Column:
 def title_case(c: Column | str) -> Column:
     """Upper-case every letter that starts the text or follows a non-letter; lower the rest.
 
-    Uses array lambdas, so apply it to small dimension columns or literals,
-    not to a fact table.
+    Each character is paired with the one before it (an empty text before the
+    first), so the text is split once per row, not once per character.  Uses
+    array lambdas, so apply it to dimension columns or literals, not to a fact
+    table.
     """
     chars = F.split(_col(c), "")
-    fixed = F.transform(
-        chars,
-        lambda ch, i: F.when(
-            (i == 0) | ~F.coalesce(F.get(chars, i - 1).rlike(r"^\p{L}$"), F.lit(False)),
-            F.upper(ch)).otherwise(F.lower(ch)))
+    before = F.concat(F.array(F.lit("")), F.slice(chars, 1, F.greatest(F.size(chars) - 1, F.lit(0))))
+    fixed = F.zip_with(
+        chars, before,
+        lambda ch, prev: F.when(prev.rlike(r"^\p{L}$"), F.lower(ch)).otherwise(F.upper(ch)))
     return F.when(_col(c).isNotNull(), F.array_join(fixed, ""))

@@ -26,6 +26,7 @@ from carepath.operators import balance as B
 from carepath.operators import metrics as M
 from carepath.operators import sequences as S
 from carepath.operators import splits
+from carepath.operators.dims import bounded_broadcast
 from carepath.operators.ranking import dense_rank_values
 from carepath.plans import datasets as D
 from carepath.plans.etl import diagnosis_rows, readmission_rows, timeline
@@ -123,7 +124,7 @@ def readmission_table(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
     out = rows.join(sides, "row_key")
     for c in READMISSION_CATEGORIES:
         cc = codes.where(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
-        out = out.join(F.broadcast(cc), c, "left").withColumn(f"{c}_code", F.coalesce(f"{c}_code", F.lit(-1)))
+        out = out.join(bounded_broadcast(cc), c, "left").withColumn(f"{c}_code", F.coalesce(f"{c}_code", F.lit(-1)))
     feats = [f"{c}_code" for c in READMISSION_CATEGORIES] + READMISSION_NUMBERS
     return out.select("row_key", "label", "is_test",
                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feats])
@@ -177,9 +178,13 @@ def train_readmission_trees(spark: SparkSession, data_dir: str, n_trials: int =
     trials, best, _ = search(spark, train, lambda p: _gbt(p, feats), TREE_SPACE, n_trials,
                           _score_binary(None), seed)
     model = _gbt(best, feats).fit(train)
-    model = _persist(spark, model, out_path, "readmission-trees", trials, best)
+    base = out_path or work_path(spark, "readmission-trees")
+    model = _persist(spark, model, base, "readmission-trees", trials, best)
+    feature_importance(spark, model, feats).write.mode("overwrite").parquet(f"{base}/feature_importance")
     test = table.where(F.col("is_test"))
-    return model.transform(test).select("row_key", "label", _p1().alias("score"))
+    scored = cut_lineage(model.transform(test).select("row_key", "label", _p1().alias("score")))
+    binary_test_reports(scored, base)
+    return scored
 
 
 def train_readmission_logistic(spark: SparkSession, data_dir: str, n_trials: int = 20, seed: int = 42,
@@ -191,9 +196,13 @@ def train_readmission_logistic(spark: SparkSession, data_dir: str, n_trials: int
     trials, best, _ = search(spark, train, lambda p: _logistic(p, feats, n), LOGISTIC_SPACE, n_trials,
                           _score_binary(None), seed)
     model = _logistic(best, feats, n).fit(train)
-    model = _persist(spark, model, out_path, "readmission-logistic", trials, best)
+    base = out_path or work_path(spark, "readmission-logistic")
+    model = _persist(spark, model, base, "readmission-logistic", trials, best)
+    feature_importance(spark, model, feats).write.mode("overwrite").parquet(f"{base}/feature_importance")
     test = table.where(F.col("is_test"))
-    return model.transform(test).select("row_key", "label", _p1().alias("score"))
+    scored = cut_lineage(model.transform(test).select("row_key", "label", _p1().alias("score")))
+    binary_test_reports(scored, base)
+    return scored
 
 
 def _persist(spark: SparkSession, model: PipelineModel, out_path: str | None, name: str,
@@ -206,6 +215,61 @@ def _persist(spark: SparkSession, model: PipelineModel, out_path: str | None, na
     return PipelineModel.load(f"{base}/model")
 
 
+def feature_importance(spark: SparkSession, model: PipelineModel, features: list[str]) -> DataFrame:
+    """Features of a fitted tree pipeline ranked by importance (1 = most important).
+
+    MLlib reports impurity-based importances (normalised to sum to one); for a
+    one-vs-rest model they are the mean over the per-class models.  A learner
+    without importances (logistic regression) gives absolute coefficients."""
+    last = model.stages[-1]
+    if hasattr(last, "models"):
+        per = [m.featureImportances.toArray() for m in last.models]
+        values = [sum(v[i] for v in per) / len(per) for i in range(len(features))]
+    elif hasattr(last, "featureImportances"):
+        values = list(last.featureImportances.toArray())
+    else:
+        values = [abs(float(x)) for x in last.coefficients.toArray()]
+    order = sorted(range(len(features)), key=lambda i: (-values[i], i))
+    rows = [(features[i], float(values[i]), r + 1) for r, i in enumerate(order)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
+
+
+def binary_test_reports(scored: DataFrame, base: str, threshold: float = 0.5) -> None:
+    """Write the held-out evaluation of a binary model under ``base``.
+
+    ``scored`` is (row_key, label, score).  Writes the classification report of
+    the decisions ``score >= threshold``, the ROC points and the sweep of hard
+    decisions ``score > t`` with their average precision."""
+    df = scored.select(F.lit("test").alias("model"), "label", "score")
+    probs = df.withColumn("probs", F.when(F.col("score") >= threshold, F.array(F.lit(0.0), F.lit(1.0)))
+                             .otherwise(F.array(F.lit(1.0), F.lit(0.0))))
+    M.class_report_rows(probs, ["model"]).coalesce(1).write.mode("overwrite").parquet(f"{base}/classification_report")
+    pts = M.score_points(M.score_counts(df, ["model"]), ["model"])
+    M.roc_points(pts, ["model"]).write.mode("overwrite").parquet(f"{base}/roc_points")
+    M.hard_ap_sweep(df, ["model"]).coalesce(1).write.mode("overwrite").parquet(f"{base}/threshold_sweep")
+
+
+def class_test_reports(scored: DataFrame, base: str) -> None:
+    """Write the held-out evaluation of a class model under ``base``.
+
+    ``scored`` is (row_key, label, label_name, probs).  Writes the label
+    dictionary, one-vs-rest ROC points per class, the micro ROC over all
+    (row, class) pairs, the confusion matrix and the per-class report with
+    class names."""
+    df = scored.select(F.lit("test").alias("model"), "label", "label_name", "probs")
+    names = df.select("label", "label_name").distinct()
+    names.coalesce(1).write.mode("overwrite").parquet(f"{base}/label_dictionary")
+    per_class = M.score_points(M.one_vs_rest_counts(df, ["model"]), ["model", "class"])
+    M.roc_points(per_class, ["model", "class"]).write.mode("overwrite").parquet(f"{base}/class_roc_points")
+    pairs = df.where(~M.has_nan()).select("model", "label", F.posexplode("probs").alias("class", "score"))
+    micro = M.score_points(M.score_counts(pairs, ["model"], positive=F.col("label") == F.col("class")), ["model"])
+    M.roc_points(micro, ["model"]).write.mode("overwrite").parquet(f"{base}/micro_roc_points")
+    M.class_confusion(df, ["model"]).write.mode("overwrite").parquet(f"{base}/confusion_matrix")
+    rep = M.class_report_rows(df, ["model"])
+    rep.join(names.withColumnRenamed("label", "class"), "class", "left").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{base}/named_report")
+
+
 STAGES = [
     ("0", {"maxIter": list(range(50, 250, 10))}),
     ("1", {"maxDepth": [1, 2, 3], "minInstancesPerNode": list(range(1, 10))}),
@@ -274,7 +338,7 @@ def train_chapter_trees(spark: SparkSession, data_dir: str, n_trials: int = 10,
     table = rows.join(sides, "row_key")
     for c in cats:
         cc = codes.where(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
-        table = table.join(F.broadcast(cc), c, "left").withColumn(f"{c}_code", F.coalesce(f"{c}_code", F.lit(-1)))
+        table = table.join(bounded_broadcast(cc), c, "left").withColumn(f"{c}_code", F.coalesce(f"{c}_code", F.lit(-1)))
     feats = [f"{c}_code" for c in cats] + ["patients", "stay_hours", "readmission"]
     table = cut_lineage(table.select("row_key", F.col("label").cast("int"), "label_name", "is_test",
                                      *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feats]))
@@ -303,9 +367,13 @@ def train_chapter_trees(spark: SparkSession, data_dir: str, n_trials: int = 10,
     trials, best, _ = search(spark, train, make, {"maxDepth": ("int", 1, 10), "maxIter": ("int", 10, 40)},
                           n_trials, score, seed, rebalance=rebalance)
     model = make(best).fit(with_class_weights(train))
-    model = _persist(spark, model, out_path, "chapter-trees", trials, best)
+    base = out_path or work_path(spark, "chapter-trees")
+    model = _persist(spark, model, base, "chapter-trees", trials, best)
+    feature_importance(spark, model, feats).write.mode("overwrite").parquet(f"{base}/feature_importance")
     scored = with_softmax(model.transform(table.where(F.col("is_test"))), classes)
-    return scored.select("row_key", "label", "label_name", "probs", M.argmax("probs").alias("pred"))
+    scored = cut_lineage(scored.select("row_key", "label", "label_name", "probs", M.argmax("probs").alias("pred")))
+    class_test_reports(scored, base)
+    return scored
 
 
 def uniform_key(seed: int):
