@@ -128,7 +128,11 @@ def mean_roc(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame
     (left end: the largest TPR there, right end: the smallest); a segment
     expands to the few grid indices it covers, so no range join is needed.
     """
-    df = _binary(spark, data_dir)
+    return mean_roc_of(_binary(spark, data_dir), points)
+
+
+def mean_roc_of(df: DataFrame, points: int = 100) -> DataFrame:
+    """``mean_roc`` over any frame of (model, fold, label, score)."""
     pts = M.roc_points(M.score_points(M.score_counts(df, ["model", "fold"]), ["model", "fold"]),
                        ["model", "fold"]).where(F.col("fpr").isNotNull())
     per_x = pts.groupBy("model", "fold", "fpr").agg(F.max("tpr").alias("hi"), F.min("tpr").alias("lo"))

@@ -29,6 +29,7 @@ from carepath.operators import splits
 from carepath.operators.dims import bounded_broadcast
 from carepath.operators.ranking import dense_rank_values
 from carepath.plans import datasets as D
+from carepath.plans import evaluation as E
 from carepath.plans.etl import diagnosis_rows, readmission_rows, timeline
 from carepath.session import cut_lineage, work_path
 from carepath.sources.sinks import write_json_params
@@ -198,6 +199,7 @@ def train_readmission_logistic(spark: SparkSession, data_dir: str, n_trials: int
     model = _logistic(best, feats, n).fit(train)
     base = out_path or work_path(spark, "readmission-logistic")
     model = _persist(spark, model, base, "readmission-logistic", trials, best)
+    fold_curves(spark, train, lambda p: _logistic(p, feats, n), best, base)
     feature_importance(spark, model, feats).write.mode("overwrite").parquet(f"{base}/feature_importance")
     test = table.where(F.col("is_test"))
     scored = cut_lineage(model.transform(test).select("row_key", "label", _p1().alias("score")))
@@ -234,6 +236,30 @@ def feature_importance(spark: SparkSession, model: PipelineModel, features: list
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
+def fold_curves(spark: SparkSession, train: DataFrame, make, params: dict, base: str,
+                rebalance=None) -> None:
+    """Cross-validate ``params`` once more and write each fold's ROC points and
+    the mean ROC of the folds under ``base``."""
+    folds = [r["fold"] for r in train.select("fold").distinct().orderBy("fold").collect()]
+    parts = []
+    for f in folds:
+        part = train.where(F.col("fold") != f)
+        if rebalance is not None:
+            part = rebalance(part)
+        scored = make(params).fit(part).transform(train.where(F.col("fold") == f))
+        parts.append(scored.select(F.lit("best").alias("model"), F.lit(int(f)).alias("fold"), "label",
+                                   _p1().alias("score")))
+    if not parts:
+        return
+    scores = parts[0]
+    for p in parts[1:]:
+        scores = scores.unionByName(p)
+    scores = cut_lineage(scores)
+    pts = M.score_points(M.score_counts(scores, ["model", "fold"]), ["model", "fold"])
+    M.roc_points(pts, ["model", "fold"]).write.mode("overwrite").parquet(f"{base}/fold_roc_points")
+    E.mean_roc_of(scores).write.mode("overwrite").parquet(f"{base}/mean_roc")
+
+
 def binary_test_reports(scored: DataFrame, base: str, threshold: float = 0.5) -> None:
     """Write the held-out evaluation of a binary model under ``base``.
 

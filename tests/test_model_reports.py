@@ -70,3 +70,21 @@ def test_class_test_reports(spark):
     assert max((r["fpr"], r["tpr"]) for r in micro) == (1.0, 1.0)
     named = {r["class"]: r["label_name"] for r in spark.read.parquet(f"{base}/named_report").collect()}
     assert named == {0: "A", 1: "B", 2: "C"}
+
+
+def test_fold_curves(spark):
+    # Made-up rows in three folds; the label follows column b.
+    rows = [(float(i % 5), float(i % 7), int(i % 7 >= 3), i % 3) for i in range(210)]
+    train = spark.createDataFrame(rows, "a double, b double, label int, fold int")
+
+    def make(p):
+        lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=int(p["maxIter"]))
+        return Pipeline(stages=[VectorAssembler(inputCols=["a", "b"], outputCol="features"), lr])
+
+    base = tempfile.mkdtemp(prefix="carepath-reports-")
+    models.fold_curves(spark, train, make, {"maxIter": 20}, base)
+    roc = spark.read.parquet(f"{base}/fold_roc_points")
+    assert sorted(r["fold"] for r in roc.select("fold").distinct().collect()) == [0, 1, 2]
+    mean = spark.read.parquet(f"{base}/mean_roc").orderBy("i").collect()
+    assert len(mean) == 100 and mean[0]["mean_tpr"] == 0.0 and mean[-1]["mean_tpr"] == 1.0
+    assert mean[0]["mean_auc"] > 0.9
