@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # Inputs with at most this many rows are ranked by one window in one task.
 SINGLE_TASK_ROWS = 200_000
 SAMPLE_PER_BUCKET = 64
+# The bucket of a row is found by a comparison tree with one literal bound per
+# bucket; more buckets than this would make one expression too large to compile.
+MAX_BUCKETS = 1024
 
 
 def uniform(seed: int, purpose: str, key: Column | str) -> Column:
@@ -62,7 +65,7 @@ def global_row_number(df: DataFrame, order_cols: list[str], out: str = "rank",
     if n <= single_task_rows:
         w = Window.orderBy(*order_cols)
         return df.withColumn(out, F.row_number().over(w).cast("long"))
-    nb = buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    nb = min(MAX_BUCKETS, buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))))
     frac = min(1.0, SAMPLE_PER_BUCKET * nb / n)
     sample = (df.select(*order_cols).sample(False, frac, seed=17)
               .limit(SAMPLE_PER_BUCKET * nb * 4).orderBy(*order_cols).collect())
