@@ -7,9 +7,11 @@ named after the tables (``binary_scores``, ``class_scores``, ``history_samples``
 
 from __future__ import annotations
 
+# NaN is tested on the text form: DuckDB's isnan() is not reliable inside
+# filters over Parquet scans.
 _VALID = """
 b AS (SELECT model, fold, (label = 1)::INT AS pos, score FROM binary_scores
-      WHERE score IS NOT NULL AND NOT isnan(score)),
+      WHERE score IS NOT NULL AND lower(score::VARCHAR) <> 'nan'),
 g AS (SELECT model, fold, pos, score FROM b UNION ALL SELECT model, NULL::INT, pos, score FROM b)"""
 
 ROC_AUC_SQL = f"""
@@ -77,7 +79,7 @@ FROM k GROUP BY ROLLUP (fold)"""
 
 _CLEAN_CLASSES = """
 c AS (SELECT model, fold, label, probs FROM class_scores
-      WHERE len(list_filter(probs, lambda x: x IS NULL OR isnan(x))) = 0)"""
+      WHERE len(list_filter(probs, lambda x: x IS NULL OR lower(x::VARCHAR) = 'nan')) = 0)"""
 
 CROSS_ENTROPY_SQL = f"""
 WITH {_CLEAN_CLASSES},

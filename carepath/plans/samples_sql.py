@@ -40,7 +40,7 @@ FROM history_samples"""
 SELECT_TRIALS_SQL = """
 WITH v AS (
     SELECT study_id, trial, any_value(learner) AS learner, min(params) AS params,
-           avg(metric) FILTER (WHERE metric IS NOT NULL AND NOT isnan(metric)) AS value
+           avg(metric) FILTER (WHERE metric IS NOT NULL AND lower(metric::VARCHAR) <> 'nan') AS value
     FROM tuning_trials GROUP BY study_id, trial
 ),
 k AS (SELECT * FROM v WHERE value IS NOT NULL),
