@@ -81,7 +81,7 @@ def code_map_cte(name: str, source: str) -> str:
            coalesce(d4.block_title, d3.block_title) AS k_block_title
     FROM {name}_n x
     LEFT JOIN dim d4 ON NOT x.missing AND d4.code = substr(x.n, 1, 3) || '.' || substr(x.n, 4, 1)
-    LEFT JOIN dim d3 ON NOT x.missing AND d3.code = substr(x.n, 1, 3)
+    LEFT JOIN dim d3 ON NOT x.missing AND d4.code IS NULL AND d3.code = substr(x.n, 1, 3)
 ),
 {name}_c AS (
     SELECT raw, missing, known,

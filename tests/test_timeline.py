@@ -1,6 +1,7 @@
 """Timeline: the Spark plan against the reference SQL, and hand-worked cases."""
 
 import datetime as dt
+import os
 
 import duckdb
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from carepath.operators.timeline import build_timeline, number_within
 from carepath.plans import etl, timeline_sql
 from carepath.sources.tables import CODE_TREE, EPISODE_ROWS, read_table
-from conftest import scale_dir
+from conftest import data_root, scale_dir
 
 
 def _duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -59,8 +60,9 @@ def _same(a: pd.DataFrame, b: pd.DataFrame, key: list[str]) -> None:
     ("secondary_code_audit", ["token"]),
     ("code_block_annotation", ["person_id", "start"]),
 ])
-def test_matches_reference_sql(spark, name, key):
-    folder = scale_dir("0.001")
+@pytest.mark.parametrize("scale", ["0.001", "odd"])
+def test_matches_reference_sql(spark, name, key, scale):
+    folder = scale_dir("0.001") if scale != "odd" else os.path.join(data_root(), "odd")
     got = getattr(etl, name)(spark, folder).toPandas()
     sql = getattr(timeline_sql, name.upper() + "_SQL")
     ref = _duck(folder).sql(sql).df()
