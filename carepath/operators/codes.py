@@ -158,7 +158,8 @@ def annotate_codes(df: DataFrame, raw_col: str, dim: DataFrame, prefix: str,
              .when(two & starts("VWY"), F.lit(CHAPTER_VWY))
              .otherwise(n))
     block_label = (F.when(is_missing, F.lit(MISSING_DIAGNOSIS))
-                   .when(known, F.concat_ws(" ", pick("dim_block"), pick("dim_block_title")))
+                   .when(known, F.when(pick("dim_block").isNotNull(),
+                                       F.concat_ws(" ", pick("dim_block"), pick("dim_block_title"))))
                    .when(n == "B59", F.lit(LABEL_B59))
                    .when(starts("U"), F.lit(LABEL_U))
                    .when(starts("T"), F.lit(LABEL_T_PREFIX + CHAPTER_T))

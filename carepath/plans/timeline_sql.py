@@ -105,7 +105,7 @@ def code_map_cte(name: str, source: str) -> str:
              WHEN length(n) >= 2 AND substr(n, 1, 1) IN ('V', 'W', 'Y') THEN {_q(C.CHAPTER_VWY)}
              ELSE n END AS block,
         CASE WHEN missing THEN {_q(C.MISSING_DIAGNOSIS)}
-             WHEN known THEN concat_ws(' ', k_block, k_block_title)
+             WHEN known THEN CASE WHEN k_block IS NOT NULL THEN concat_ws(' ', k_block, k_block_title) END
              WHEN n = 'B59' THEN {_q(C.LABEL_B59)}
              WHEN n LIKE 'U%' THEN {_q(C.LABEL_U)}
              WHEN n LIKE 'T%' THEN {_q(C.LABEL_T_PREFIX + C.CHAPTER_T)}
