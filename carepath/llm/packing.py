@@ -24,7 +24,7 @@ END_OF_DOCUMENT = 1
 #: No document is cut into smaller pieces, but for its last one.
 LEAST_PIECE = 64
 #: Pieces that are balanced together, about.
-GROUP_PIECES = 8000
+GROUP_PIECES = 3000
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: The split of a byte-level BPE into words, before any merge.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepath.llm.texts import base_powers, prefix_hashes, slices, span_hashes, utf8
+from carepath.llm.texts import slices, utf8, word_hashes
 from carepath.session import cut_lineage
 from carepath.sources.tables import scan_parquet, table_path
 
@@ -28,9 +28,9 @@ BLOCK_BYTES = 16 << 20
 STEP = 1 << 20
 
 # Words are runs of digits, letters a-z and bytes of non-ASCII characters; A-Z count as a-z.
-_WORD_BYTE = np.zeros(256, np.uint8)
+WORD_BYTES = np.zeros(256, np.uint8)
 for _low, _high, _shift in ((0x30, 0x39, 0), (0x41, 0x5A, 32), (0x61, 0x7A, 0), (0x80, 0xFF, 0)):
-    _WORD_BYTE[_low:_high + 1] = np.arange(_low, _high + 1) + _shift
+    WORD_BYTES[_low:_high + 1] = np.arange(_low, _high + 1) + _shift
 
 INDEX_SCHEMA = ("ids array<bigint>, n_words array<int>, terms binary, list_starts binary, postings binary, "
                 "spans array<array<array<int>>>, items array<array<bigint>>")
@@ -39,23 +39,6 @@ ROW = pa.schema([
     ("postings", pa.binary()), ("spans", pa.list_(pa.list_(pa.list_(pa.int32())))), ("items", pa.list_(pa.list_(pa.int64())))])
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and the number of words of each text."""
-    letters = _WORD_BYTE[data]
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = letters > 0
-    first = inside[1:-1] & ~inside[:-2]
-    last = inside[1:-1] & ~inside[2:]
-    filled = at[:-1][np.diff(at) > 0]
-    first[filled] = inside[filled + 1]
-    ends_at = at[1:][np.diff(at) > 0] - 1
-    last[ends_at] = inside[ends_at + 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    powers = base_powers(len(data) + 1)
-    hashes = span_hashes(prefix_hashes(letters, powers), starts, ends, powers)
-    return hashes, np.diff(np.searchsorted(starts, at))
-
-
 def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Posting lists of every word of every text, in rows of about 2 MB of text.
 
@@ -64,7 +47,7 @@ def positional_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     yet.  Write it as a table to search the same corpus again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            hashes, counts = word_hashes(*utf8(batch.column("text")))
+            hashes, counts = word_hashes(*utf8(batch.column("text")), WORD_BYTES)
             order = np.argsort(hashes, kind="stable")
             terms, list_starts = np.unique(hashes[order], return_index=True)
             places = order + GAP * np.repeat(np.arange(len(counts)), counts)[order]
@@ -88,7 +71,7 @@ class Phrases:
         """All runs of ``phrase_words`` words of the items; a shorter item is one phrase."""
         found: dict[int, dict[tuple, set]] = {}
         for item, text in zip(items["id"], items["text"]):
-            hashes, _ = word_hashes(*utf8(pa.array([text])))
+            hashes, _ = word_hashes(*utf8(pa.array([text], pa.string())), WORD_BYTES)
             size = min(phrase_words, len(hashes))
             for i in range(len(hashes) - size + 1 if size else 0):
                 found.setdefault(size, {}).setdefault(tuple(hashes[i:i + size].tolist()), set()).add(int(item))
@@ -202,9 +185,3 @@ def document_overlap(spark: SparkSession, folder: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
     return (found.withColumns({"n_hit": hit, "n_items": F.size("items").cast("long"), "items_sha256": F.sha2(names, 256)})
             .select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", (F.col("n_hit") > 0).alias("contaminated")))
-
-
-def without_benchmarks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold any ten-word run of a benchmark item."""
-    found = phrase_overlap(docs, items).where(F.size("spans") > 0).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")

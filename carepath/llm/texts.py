@@ -66,3 +66,27 @@ def base_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
             return np.cumprod(steps)
         _POWERS[:] = [(powers(BASE), powers(inverse))]
     return _POWERS[0]
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers, so that sums of them don't cancel."""
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and the number of words of each text.
+
+    ``word_bytes`` maps each byte to the one it counts as, or to 0 between words."""
+    letters = word_bytes[data]
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = letters > 0
+    first = inside[1:-1] & ~inside[:-2]
+    last = inside[1:-1] & ~inside[2:]
+    filled = np.diff(at) > 0
+    for edge, places in ((first, at[:-1][filled]), (last, at[1:][filled] - 1)):
+        edge[places] = inside[places + 1]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    powers = base_powers(len(data) + 1)
+    hashes = span_hashes(prefix_hashes(letters, powers), starts, ends, powers)
+    return mixed(hashes), np.diff(np.searchsorted(starts, at))
