@@ -26,9 +26,9 @@ GRAM = 24
 #: Leading bytes that are sorted word by word, before tries take over.
 SHALLOW = 32
 #: Differing runs under one gram that are sorted together; more are split by their strings.
-GROUP_RUNS = 2000
-#: Suffixes that one task sorts, about.
-TASK_SUFFIXES = 400_000
+GROUP_RUNS = 5_000
+#: Suffixes that one task sorts, about, and that it holds at once, but for those of one gram.
+TASK_SUFFIXES, HELD_SUFFIXES = 400_000, 100_000
 
 
 def string_runs(data: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
@@ -81,10 +81,11 @@ def _filed_runs(rows: DataFrame) -> DataFrame:
             gram = np.where(gone, found["bytes"] ^ np.arange(len(gone)), found["gram"])  # nothing is looked up for these
             yield pa.RecordBatch.from_arrays(
                 [pa.array(gram), pa.array(found["bytes"]), pa.array(ids[found["text"]]), pa.array(docs[found["text"]]),
-                 pa.array(found["start"].astype(np.int32)), pa.array(found["n"].astype(np.int32)), pa.array(gone)],
-                ["gram", "bytes", "id", "doc", "start", "n", "gone"])
+                 pa.array(found["start"] << 8 | found["n"] << 1 | gone)],
+                ["gram", "bytes", "id", "doc", "place"])
 
-    return rows.mapInArrow(run, "gram long, bytes long, id long, doc long, start int, n int, gone boolean")
+    # place packs the first string's start, the number of strings (77 at most) and whether they are gone
+    return rows.mapInArrow(run, "gram long, bytes long, id long, doc int, place long")
 
 
 def _first_difference(a: bytes, b: bytes) -> int:
@@ -165,13 +166,25 @@ def _differing_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in out], schema=schema)
 
     schema = pa.schema([(n, pa.int64()) for n in ("gram", "part", "id", "doc", "start", "n")] + [("bytes", pa.binary())])
-    held = runs.groupBy("doc").agg(F.collect_list(F.struct("gram", "start", "n", "parts")).alias("runs"))
-    return rows.join(held, "doc").mapInArrow(run, "gram long, part long, id long, doc long, start long, n long, bytes binary")
+    held = runs.groupBy("id", "doc").agg(F.collect_list(F.struct("gram", "start", "n", "parts")).alias("runs"))
+    return rows.join(held, ["id", "doc"]).mapInArrow(run, "gram long, part long, id long, doc long, start long, n long, bytes binary")
 
 
 def _sorted_group(group: pa.Table) -> pa.Table:
-    """Runs of strings (doc, start, n) that an earlier string of the group equals."""
-    group = group.sort_by([("id", "ascending"), ("doc", "ascending"), ("start", "ascending")])
+    """Runs of strings (id, doc, start, n) that an earlier string of the group equals."""
+    group = group.sort_by([(c, "ascending") for c in ("gram", "part", "id", "doc", "start")])
+    gram, ends = group["gram"].to_numpy(), np.cumsum(group["n"].to_numpy())
+    edges = np.append(np.flatnonzero(gram[1:] != gram[:-1]) + 1, len(gram))
+    found, low = [], 0
+    while low < len(gram):
+        room = np.searchsorted(ends, HELD_SUFFIXES + (ends[low - 1] if low else 0))
+        high = int(edges[max(np.searchsorted(edges, low, side="right"), np.searchsorted(edges, room, side="right") - 1)])
+        found.append(_later_strings(group.slice(low, high - low)))
+        low = high
+    return pa.concat_tables(found)
+
+
+def _later_strings(group: pa.Table) -> pa.Table:
     data, n = group["bytes"].to_pylist(), group["n"].to_numpy()
     begins = np.cumsum([0, *map(len, data)])[:-1]
     row = np.repeat(np.arange(len(n)), n)
@@ -179,23 +192,24 @@ def _sorted_group(group: pa.Table) -> pa.Table:
     repeated = repeated_suffixes(np.frombuffer(b"".join(data), np.uint8), begins[row] + within)
     row, within = row[repeated], within[repeated]
     new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (within[1:] != within[:-1] + 1)))[:len(row)]
-    return pa.table({"doc": group["doc"].to_numpy()[row[new]], "start": group["start"].to_numpy()[row[new]] + within[new],
-                     "n": np.diff(np.append(new, len(row)))})
+    return pa.table({"id": group["id"].to_numpy()[row[new]], "doc": group["doc"].to_numpy().astype(np.int32)[row[new]],
+                     "start": group["start"].to_numpy()[row[new]] + within[new], "n": np.diff(np.append(new, len(row)))})
 
 
 def repeated_strings(rows: DataFrame) -> DataFrame:
-    """(doc, start, n): all 100-byte strings of rows (id, doc, text) that an earlier place has."""
-    gram, equal = Window.partitionBy("gram"), Window.partitionBy("gram", "bytes").orderBy("id", "doc", "start")
+    """(id, doc, start, n): all 100-byte strings of rows (id, doc, text) that an earlier place has."""
+    gram, equal = Window.partitionBy("gram"), Window.partitionBy("gram", "bytes").orderBy("id", "doc", "place")
+    own = F.struct("id", "doc", "place")
     filed = (_filed_runs(rows)
-             .withColumn("later", F.col("gone") | (F.first("doc").over(equal) != F.col("doc")) | (F.first("start").over(equal) != F.col("start")))
+             .withColumn("later", F.expr("place & 1 = 1") | (F.first(own).over(equal) != own))
              .withColumns({"low": F.min("bytes").over(gram), "high": F.max("bytes").over(gram), "runs": F.count("*").over(gram)})
              .where("later or low <> high"))
-    filed = cut_lineage(filed.select("doc", "start", "n", "later", "gram", F.ceil(F.col("runs") / GROUP_RUNS).alias("parts")))
+    filed = cut_lineage(filed.select("id", "doc", F.expr("place >> 8").alias("start"), F.expr("place >> 1 & 127").alias("n"), "later", "gram", F.ceil(F.col("runs") / GROUP_RUNS).alias("parts")))
     differing = filed.where("not later")
     tasks = 1 + (differing.agg(F.sum("n")).first()[0] or 0) // TASK_SUFFIXES
     found = (_differing_runs(rows, differing).withColumn("task", F.pmod(F.xxhash64("gram", "part"), F.lit(tasks)))
-             .groupBy("task").applyInArrow(_sorted_group, "doc long, start long, n long"))
-    return filed.where("later").select("doc", F.col("start").cast("long"), F.col("n").cast("long")).union(found)
+             .groupBy("task").applyInArrow(_sorted_group, "id long, doc int, start long, n long"))
+    return filed.where("later").select("id", "doc", "start", "n").union(found)
 
 
 def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -206,10 +220,10 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
     id the smallest.  Repeated rows (same id and text) are one document and get the same
     result; different texts with one id are ordered by a hash."""
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63).cast("long"))
-    rows = docs.select(F.col(id_col).alias("own"), key.alias("id"), F.xxhash64(id_col, text_col).alias("doc"),
+    rows = docs.select(F.col(id_col).alias("own"), key.alias("id"), F.hash(text_col).alias("doc"),
                        F.coalesce(text_col, F.lit("")).alias("text"))
     found = repeated_strings(rows.select("id", "doc", "text"))
-    spans = found.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("spans"))
+    spans = found.groupBy("id", "doc").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -226,7 +240,7 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch.column("own"), *columns], ["own", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = rows.select("own").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
-    return rows.join(spans, "doc", "left").select("own", "text", "spans").mapInArrow(cut, schema).withColumnRenamed("own", id_col)
+    return rows.join(spans, ["id", "doc"], "left").select("own", "text", "spans").mapInArrow(cut, schema).withColumnRenamed("own", id_col)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
