@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.operators.dims import bounded_broadcast
+from carepath.session import cut_lineage
 from carepath.sources.tables import scan_parquet, table_path
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -101,7 +103,7 @@ def judged(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sour
     group = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias
     texts = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"),
                         group(lang_col)("lang"), group(source_col)("source"))
-    limits = adaptive_limits(texts.select("text", "lang", "source"))
+    limits = bounded_broadcast(cut_lineage(adaptive_limits(texts.select("text", "lang", "source"))))
     words = words_of(F.col("text"))
     counts = _let(words, lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),

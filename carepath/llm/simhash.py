@@ -69,7 +69,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     flips = [sum(1 << b for b in bits) for r in range(max_bits // 2 + 1) for bits in combinations(range(64), r)]
     signed = [x - (1 << 64) if x >> 63 else x for x in flips]
     ball = F.transform(F.array(*map(F.lit, signed)), lambda flip: F.col("fingerprint").bitwiseXOR(flip))
-    met = (prints.select("fingerprint", F.explode(ball).alias("key"))
+    spread = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # each row becomes as many as the ball has values
+    met = (prints.repartition(spread).select("fingerprint", F.explode(ball).alias("key"))
            .groupBy("key").agg(F.collect_set("fingerprint").alias("near")).where(F.size("near") > 1))
     pairs = met.select(F.explode("near").alias("a"), F.array_min("near").alias("b")).where("a <> b").distinct()
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)

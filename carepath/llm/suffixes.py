@@ -172,7 +172,10 @@ def _differing_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _sorted_group(group: pa.Table) -> pa.Table:
     """Runs of strings (id, doc, start, n) that an earlier string of the group equals."""
-    group = group.sort_by([(c, "ascending") for c in ("gram", "part", "id", "doc", "start")])
+    names = ("gram", "part", "id", "doc", "start")
+    group = group.sort_by([(c, "ascending") for c in names])
+    keys = np.stack([group[c].to_numpy() for c in names])
+    group = group.filter(pa.array(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))[:len(group)]))  # repeated rows count once
     gram, ends = group["gram"].to_numpy(), np.cumsum(group["n"].to_numpy())
     edges = np.append(np.flatnonzero(gram[1:] != gram[:-1]) + 1, len(gram))
     found, low = [], 0
