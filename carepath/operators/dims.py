@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension with at most this many rows is shipped to every task.
+# A dimension within both bounds is shipped to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast after checking it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast after checking that it is small.
 
-    The check reads at most ``max_rows + 1`` rows.  Above the bound the frame is
-    returned unmarked and the planner falls back to a shuffle join (or adaptive
-    execution broadcasts it if it turns out small at run time).
+    Above the bounds the frame is returned unmarked and the planner falls back to a
+    shuffle join (or adaptive execution broadcasts it if it turns out small at run time).
     """
-    return F.broadcast(df) if fits(df, max_rows) else df
+    return F.broadcast(df) if fits(df, max_rows, max_bytes) else df
 
 
-def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes, by its JSON form.
+
+    The check reads at most ``max_rows + 1`` rows."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")
+    held = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), size).first()
+    return held["rows"] <= max_rows and (held["bytes"] or 0) <= max_bytes
