@@ -43,19 +43,11 @@ def clean_text(c: Column | str, ascii_only: bool = True) -> Column:
 def parse_timestamp(c: Column | str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` (zero padded) as TIMESTAMP_NTZ; anything else is null.
 
-    The text is cleaned first.  Parts are assembled with ``try_make_timestamp_ntz``
-    so an impossible date (Feb 30) is null instead of an error, and no session
-    time zone or daylight-saving shift can move the wall-clock value.
+    The text is cleaned first.  An impossible date (Feb 30) is null instead of an error,
+    and no session time zone or daylight-saving shift can move the wall-clock value.
     """
     t = clean_text(c)
-    ok = t.rlike(TIMESTAMP_SHAPE)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(t, start, length).cast("int")
-
-    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2),
-                                  part(12, 2), part(15, 2), part(18, 2).cast("decimal(16,6)"))
-    return F.when(ok, ts)
+    return F.when(t.rlike(TIMESTAMP_SHAPE), t.try_cast("timestamp_ntz"))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
@@ -121,3 +113,12 @@ def title_case(c: Column | str) -> Column:
         chars, before,
         lambda ch, prev: F.when(prev.rlike(r"^\p{L}$"), F.lower(ch)).otherwise(F.upper(ch)))
     return F.when(_col(c).isNotNull(), F.array_join(fixed, ""))
+
+
+def code_shape(c: Column | str) -> dict[str, Column]:
+    """What a text looks like, white space at its ends and case aside: the start of a
+    diagnosis code, a full code (``K45`` or ``K45.1``), or a range of blocks (``C15 - C26``)."""
+    t = F.upper(strip_ws(c))
+    return {"code_start": t.rlike("^[A-Z][0-9]{2}"),
+            "full_code": t.rlike(r"^[A-Z][0-9]{2}(\.[A-Z0-9]{1,4})?$"),
+            "block_range": F.replace(t, F.lit(" "), F.lit("")).rlike("^[A-TV-Z][0-9]{2}[-\u2013][A-TV-Z][0-9]{2}$")}

@@ -12,13 +12,14 @@ results do not depend on partitioning.
 from __future__ import annotations
 
 import math
+import statistics
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepath.operators.neighbours import knn_within
-from carepath.operators.ranking import _bucket_expr, global_row_number, rank_within, uniform
+from carepath.operators.ranking import global_row_number, rank_within, uniform
 from carepath.operators.sequences import FEATURES, HISTORY_LENGTH, flat, pad, unflatten
 
 SEQUENCE_OUTPUT = ["task", "label", "sample_id", "is_synthetic", "base_id", "neighbour_id", "seq", "length"]
@@ -63,7 +64,8 @@ def draws(spark, plans: list[ClassPlan], group_cols: list[str], types: dict[str,
     plan_rows = [(i, offsets[i], p.size if p.keep is None else p.keep, *p.key) for i, p in enumerate(plans)]
     schema = "_ci int, _off long, n_c long, " + ", ".join(f"{g} {types[g]}" for g in group_cols)
     plan_df = F.broadcast(spark.createDataFrame(plan_rows, schema))
-    idx = _bucket_expr(["id"], [(o,) for o in offsets[1:]], 0, len(plans) - 1) if len(plans) > 1 else F.lit(0)
+    begun = F.filter(F.array(*[F.lit(o).cast("long") for o in offsets]), lambda o: o <= F.col("id"))
+    idx = F.size(begun) - 1  # the class whose share of the new samples holds this id
     ids = spark.range(total).withColumn("_ci", idx)
     return (ids.join(plan_df, "_ci")
             .select(*group_cols, (F.col("id") - F.col("_off") + 1).alias("j"), "n_c"))
@@ -268,7 +270,7 @@ def _sequence_output(samples: DataFrame, synth: DataFrame, length_expr: Column,
 _SEQ_TYPES = {"task": "string", "label": "int"}
 
 
-def sequence_smote(samples: DataFrame, ratio: float = 0.5, k: int = 5, pool: int | None = 20000,
+def sequence_smote(samples: DataFrame, ratio: float = 0.5, k: int = 5, pool: int | None = None,
                    seed: int = 42, length: int = HISTORY_LENGTH) -> DataFrame:
     """Grow classes below int(largest * ratio) to that size by interpolation with
     one of a base's k nearest same-class windows; length = int(class median)."""
@@ -300,29 +302,39 @@ def temporal_smote(samples: DataFrame, k: int = 5, pool: int | None = None, seed
     return _sequence_output(samples, synth, F.lit(length), length)
 
 
-def hybrid_plans(sizes: dict[tuple, int], under: float, over: float, undersampling: bool) -> list[ClassPlan]:
+def planned_sizes(classes: dict, under: float = 0.5, over: float = 0.5, target: str = "fraction",
+                  undersampling: bool = True) -> dict:
+    """Per class its size after shrinking, and its final size.
+
+    Classes above the mean shrink: to ``under`` of themselves (``fraction``), or to the mean
+    (``count``) or median (``median``) class size.  The others grow to ``over`` of the largest
+    one left, or to the mean (``count``), unless they have one row or 85 % of that already."""
+    mean = sum(classes.values()) / len(classes)
+    sizes = {"count": int(mean), "median": int(statistics.median(classes.values()))}
+    shrunk = {}
+    for key, n in classes.items():
+        keep = sizes.get(target, math.ceil(n * under))
+        shrunk[key] = keep if undersampling and n > mean and n > keep else n
+    goal = sizes["count"] if target == "count" else int(max(shrunk.values()) * over)
+    return {key: (m, goal if m == classes[key] and 2 <= m < 0.85 * goal else m) for key, m in shrunk.items()}
+
+
+def hybrid_plans(sizes: dict[tuple, int], under: float, over: float, undersampling: bool,
+                 target: str = "fraction") -> list[ClassPlan]:
     plans = []
-    for task, classes in _by_task(sizes).items():
-        mean = sum(classes.values()) / len(classes)
-        after = {}
-        for key, n in classes.items():
-            shrink = undersampling and n > mean
-            after[key] = (math.ceil(n * under) if shrink else n, shrink)
-        target = int(max(v for v, _ in after.values()) * over)
-        for key, n in classes.items():
-            m, shrunk = after[key]
-            grow = not shrunk and m >= 2 and m < 0.85 * target
-            plans.append(ClassPlan(key, n, m if shrunk else None, target - m if grow else 0))
+    for classes in _by_task(sizes).values():
+        for key, (m, final) in planned_sizes(classes, under, over, target, undersampling).items():
+            plans.append(ClassPlan(key, classes[key], m if m < classes[key] else None, final - m))
     return plans
 
 
 def hybrid_balance(samples: DataFrame, under: float = 0.5, over: float = 0.5, k: int = 5,
-                   pool: int | None = 40000, undersampling: bool = False, seed: int = 42,
-                   length: int = HISTORY_LENGTH) -> DataFrame:
-    """Optionally shrink classes above the mean, then grow small classes toward
-    ``over`` times the new largest class by noisy neighbour mixing."""
+                   pool: int | None = None, undersampling: bool = False, seed: int = 42,
+                   length: int = HISTORY_LENGTH, target: str = "fraction") -> DataFrame:
+    """Optionally shrink classes above the mean, then grow small classes by noisy
+    neighbour mixing, to the sizes of ``planned_sizes``."""
     g = ["task", "label"]
-    plans = hybrid_plans(class_sizes(samples, g), under, over, undersampling)
+    plans = hybrid_plans(class_sizes(samples, g), under, over, undersampling, target)
     kept = samples
     shrink = [(p.key, p.keep) for p in plans if p.keep is not None]
     if shrink:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from carepath.functions.text import INTEGER_SHAPE, NUMBER_SHAPE, strip_ws, title_case
 from carepath.operators.dims import bounded_broadcast, fits
+from carepath.session import cut_lineage
 
 # Texts the mapping must produce verbatim for codes outside the hierarchy.
 MISSING_DIAGNOSIS = "Error diagnosis missing from rdap"
@@ -44,7 +45,7 @@ def flatten_hierarchy(tree: DataFrame, doublings: int = 3) -> DataFrame:
     missing from the table.  Paths are built by pointer doubling: each step
     appends the path of the node the current path ends on, so ``doublings``
     joins cover ``2 ** doublings`` levels.  Each level is one row per node of
-    a size-checked table; it is cached so the next level reads it once.  A
+    a size-checked table; it is stored so the next level reads it plainly.  A
     path still open at the end stops the job with an error.
     """
     nodes = tree.select("code", "parent", "kind", "title")
@@ -53,10 +54,8 @@ def flatten_hierarchy(tree: DataFrame, doublings: int = 3) -> DataFrame:
     known = nodes.select(F.col("code").alias("_known"))
     cur = (nodes.join(ship(known), F.col("parent") == F.col("_known"), "left")
            .select("code", F.array(node).alias("path"), F.col("_known").alias("next")))
-    levels = []
     for _ in range(doublings):
-        cur = cur.cache()
-        levels.append(cur)
+        cur = cut_lineage(cur)
         other = ship(cur.select(F.col("code").alias("_c"), F.col("path").alias("_path"),
                                 F.col("next").alias("_next")))
         cur = (cur.join(other, F.col("next") == F.col("_c"), "left")
@@ -87,9 +86,8 @@ def code_dimension(tree: DataFrame) -> DataFrame:
                     title_case(strip_ws(F.col("chapter_title"))).alias("dim_chapter_tc"),
                     F.col("block").alias("dim_block"),
                     F.col("block_title").alias("dim_block_title")))
-    # Small and fixed in size (checked when it is broadcast); kept in memory
-    # because every code mapping of a job joins against it.
-    return dim.cache()
+    # Stored, because every code mapping of a job joins against it: its plan is a plain scan.
+    return cut_lineage(dim)
 
 
 def title_case_text(text: str) -> str:

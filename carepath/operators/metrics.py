@@ -88,7 +88,7 @@ def roc_points(points: DataFrame, groups: list[str]) -> DataFrame:
 
 def auc_from_points(points: DataFrame, groups: list[str]) -> DataFrame:
     """(groups, positives, negatives, auc): trapezoid area; ties count one half."""
-    area = F.sum(F.col("neg") * (2 * F.col("tp") - F.col("pos")))
+    area = F.sum(F.col("neg").cast("double") * (2 * F.col("tp") - F.col("pos")))
     return points.groupBy(*groups).agg(
         F.max("P").alias("positives"), F.max("N").alias("negatives"), area.alias("_a")) \
         .select(*groups, F.col("positives").cast("long"), F.col("negatives").cast("long"),
@@ -98,7 +98,7 @@ def auc_from_points(points: DataFrame, groups: list[str]) -> DataFrame:
 
 def ap_from_points(points: DataFrame, groups: list[str]) -> DataFrame:
     """(groups, ap): step sum of recall gains times precision, no interpolation."""
-    gain = F.col("pos") / F.col("P") * (F.col("tp") / (F.col("tp") + F.col("fp")))
+    gain = F.col("pos") / F.nullif(F.col("P"), F.lit(0)) * (F.col("tp") / (F.col("tp") + F.col("fp")))
     return points.groupBy(*groups).agg(F.max("P").alias("_P"), F.sum(gain).alias("_ap")) \
         .select(*groups, F.when(F.col("_P") > 0, F.col("_ap")).alias("ap"))
 

@@ -1,10 +1,9 @@
 """Global ranks and repeatable pseudo-random values.
 
-A window with no partition key (``Window.orderBy``) runs on one task.  The
-helpers here give the same 1-based ranks while spreading the work: rows are cut
-into buckets by boundaries taken from a bounded sample of the sort values, each
-bucket is numbered by its own window, and bucket offsets (one row per bucket)
-are broadcast back.  Inputs below a checked size take the single window.
+A window with no partition key (``Window.orderBy``) runs on one task.  Here rows are
+range-partitioned and sorted instead, stored, and numbered by their place in their
+partition; the partitions' offsets, one row each, are broadcast back.  A value that
+many rows share is split over partitions like any others.
 
 ``uniform`` is a per-key value in [0, 1) that depends only on (seed, purpose,
 key), never on partitioning or row order, so splits and samplers repeat exactly.
@@ -12,17 +11,13 @@ key), never on partitioning or row order, so splits and samplers repeat exactly.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Inputs with at most this many rows are ranked by one window in one task.
-SINGLE_TASK_ROWS = 200_000
-SAMPLE_PER_BUCKET = 64
-# The bucket of a row is found by a comparison tree with one literal bound per
-# bucket; more buckets than this would make one expression too large to compile.
-MAX_BUCKETS = 1024
+from carepath.session import cut_lineage
+
+# A row's monotonically increasing id holds its partition above these bits, and its place below.
+PLACE_BITS = 33
 
 
 def uniform(seed: int, purpose: str, key: Column | str) -> Column:
@@ -33,60 +28,28 @@ def uniform(seed: int, purpose: str, key: Column | str) -> Column:
     return digits.cast("double") / F.lit(float(2 ** 52))
 
 
-def _less(cols: list[str], bound: tuple) -> Column:
-    """Lexicographic ``cols < bound`` for literal bound values."""
-    conds = []
-    for i, c in enumerate(cols):
-        eq_prefix = [F.col(cols[j]) == F.lit(bound[j]) for j in range(i)]
-        here = F.col(c) < F.lit(bound[i])
-        conds.append(reduce(lambda a, b: a & b, eq_prefix + [here]))
-    return reduce(lambda a, b: a | b, conds)
-
-
-def _bucket_expr(cols: list[str], bounds: list[tuple], lo: int, hi: int) -> Column:
-    """Balanced comparison tree: bucket i holds bounds[i-1] <= row < bounds[i]."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(_less(cols, bounds[mid - 1]), _bucket_expr(cols, bounds, lo, mid - 1)) \
-        .otherwise(_bucket_expr(cols, bounds, mid, hi))
+def ordered_parts(df: DataFrame, order_cols: list[str]) -> DataFrame:
+    """``df`` in the order of ``order_cols``, cut into ranges: ``_part`` is the range of a row,
+    and ``_place`` its place there, from 0.  The result is stored, so both stay as they are."""
+    ranged = cut_lineage(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols))
+    return (ranged.withColumn("_id", F.monotonically_increasing_id())
+            .withColumn("_part", F.shiftright("_id", PLACE_BITS))
+            .withColumn("_place", F.col("_id") - F.shiftleft("_part", PLACE_BITS)).drop("_id"))
 
 
-def global_row_number(df: DataFrame, order_cols: list[str], out: str = "rank",
-                      buckets: int | None = None,
-                      single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def global_row_number(df: DataFrame, order_cols: list[str], out: str = "rank") -> DataFrame:
     """1-based position of each row in the order of ``order_cols`` (ascending).
 
     ``order_cols`` must be non-null and unique per row (rank distinct values by
     passing a distinct frame).
     """
-    spark = df.sparkSession
-    n = df.count()
-    if n <= single_task_rows:
-        w = Window.orderBy(*order_cols)
-        return df.withColumn(out, F.row_number().over(w).cast("long"))
-    nb = min(MAX_BUCKETS, buckets or max(2, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    frac = min(1.0, SAMPLE_PER_BUCKET * nb / n)
-    sample = (df.select(*order_cols).sample(False, frac, seed=17)
-              .limit(SAMPLE_PER_BUCKET * nb * 4).orderBy(*order_cols).collect())
-    step = max(1, len(sample) // nb)
-    bounds: list[tuple] = []
-    for i in range(step, len(sample), step):
-        b = tuple(sample[i])
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    bucket = _bucket_expr(order_cols, bounds, 0, len(bounds))
-    tagged = df.withColumn("_bucket", bucket)
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    w = Window.partitionBy("_bucket").orderBy(*order_cols)
-    return (tagged.withColumn("_rn", F.row_number().over(w))
-            .join(F.broadcast(offsets), "_bucket")
-            .withColumn(out, (F.col("_off") + F.col("_rn")).cast("long"))
-            .drop("_bucket", "_rn", "_off"))
+    placed = ordered_parts(df, order_cols)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.col("_before") + F.col("_place") + 1)
+            .drop("_part", "_place", "_before"))
 
 
 def dense_rank_values(df: DataFrame, col: str, out: str = "rank", base: int = 1) -> DataFrame:

@@ -6,9 +6,9 @@ joins against the code dimension) -> per-patient numbering and lags -> flag.
 
 Per-patient numbering is a window, and a window partition is processed by one
 task.  Extracts carry placeholder pseudonyms that hold a large share of all
-rows, so ``number_within`` splits any patient above ``hot_rows`` episodes into
-time slices: each slice is numbered by its own window, and a per-slice summary
-(episode count, last episode) gives every slice its offset and the episode
+rows, so ``number_within`` first cuts all episodes into ranges by patient and time:
+each patient's part of a range is numbered by its own window, and a summary per part
+(episode count, last episode) gives every part its offset and the episode
 before its first row.  Results are identical to one window per patient.
 """
 
@@ -20,13 +20,11 @@ from pyspark.sql import functions as F
 from carepath.functions.text import (age_band_code, micros_between, parse_timestamp,
                                      strip_marker_prefix)
 from carepath.operators.codes import annotate_codes, code_dimension
-from carepath.operators.ranking import dense_rank_values
+from carepath.operators.ranking import dense_rank_values, ordered_parts
+from carepath.session import cut_lineage
 
 OUTPATIENT_CARE = "Poliklinisk omsorg"
 READMISSION_DAYS = 30
-HOT_ROWS = 1_000_000
-SLICE_ROWS = 500_000
-MAX_HOT_KEYS = 10_000
 
 MERGED_COLUMNS = ["end", "care", "department", "location", "urgency", "sex", "age_band",
                   "age_group", "year", "patients", "main_code", "secondary_text"]
@@ -40,10 +38,6 @@ TIMELINE_COLUMNS = [
 
 
 
-def _epoch():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def with_patient_ids(rows: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Add ``patient_id``: dense rank (from 1) of ``person_id`` over all non-null ids."""
     if ids is None:
@@ -73,14 +67,17 @@ def prepared_rows(rows: DataFrame) -> DataFrame:
 
 
 def merge_episodes(prepared: DataFrame, columns: list[str] = MERGED_COLUMNS) -> DataFrame:
-    """One row per (person_id, start): lowest row_key, and per column the value of
-    the lowest-row_key row where it is not null."""
+    """One row per (person_id, start): lowest row_key, per column the value of the
+    lowest-row_key row where it is not null, and all distinct ``secondary_texts``."""
     def first_present(c: str):
         return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("row_key"))).alias(c)
 
+    # Nearly every row is an episode of its own, so pre-aggregation saves nothing.  Dealing
+    # the rows out first means that each one is cleaned once, not once per aggregate.
     return (prepared.where(F.col("start").isNotNull())
-            .groupBy("person_id", "start")
-            .agg(F.min("row_key").alias("row_key"), *[first_present(c) for c in columns]))
+            .repartition("person_id", "start").groupBy("person_id", "start")
+            .agg(F.min("row_key").alias("row_key"), *[first_present(c) for c in columns],
+                 F.collect_set("secondary_text").alias("secondary_texts")))
 
 
 def secondary_sets(prepared: DataFrame, dim: DataFrame) -> DataFrame:
@@ -93,51 +90,32 @@ def secondary_sets(prepared: DataFrame, dim: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("tok_kept_as")).alias("secondary_chapters")))
 
 
-def number_within(df: DataFrame, key: str, order: str, carry: list[str],
-                  hot_rows: int = HOT_ROWS, slice_rows: int = SLICE_ROWS,
-                  max_hot: int = MAX_HOT_KEYS, out_col: str = "visit") -> DataFrame:
+def number_within(df: DataFrame, key: str, order: str, carry: list[str], out_col: str = "visit") -> DataFrame:
     """Add ``visit`` (1-based position within ``key`` by ``order``) and
     ``prev_<c>`` for every ``c`` in ``carry`` (null on the first row).
 
-    ``order`` is a TIMESTAMP_NTZ or an integer, unique within a key.  Keys with more than
-    ``hot_rows`` rows are cut into time slices of about ``slice_rows`` rows; the
-    list of such keys is bounded by ``max_hot`` and broadcast.  A key left off
-    the list is still numbered correctly, in one task.
-    """
-    if dict(df.dtypes)[order].startswith("timestamp"):
-        om = micros_between(_epoch(), F.col(order))
-    else:
-        om = F.col(order).cast("long")
-    hot = (df.groupBy(key)
-           .agg(F.count(F.lit(1)).alias("_cnt"), F.min(om).alias("_lo"), F.max(om).alias("_hi"))
-           .where(F.col("_cnt") > hot_rows)
-           .orderBy(F.col("_cnt").desc()).limit(max_hot)
-           .select(key, F.ceil(F.col("_cnt") / F.lit(slice_rows)).alias("_slices"), "_lo", "_hi"))
-    frac = (om - F.col("_lo")).cast("double") / (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    sliced = (df.join(F.broadcast(hot), key, "left")
-              .withColumn("_slice", F.coalesce(F.floor(frac * F.col("_slices")), F.lit(0)).cast("long"))
-              .drop("_slices", "_lo", "_hi"))
-
-    w = Window.partitionBy(key, "_slice").orderBy(order)
-    numbered = sliced.withColumn("_rn", F.row_number().over(w))
+    ``order`` is unique within a key.  A key with very many rows spans several ranges
+    of the sorted rows, and so several tasks."""
+    w = Window.partitionBy(key, "_part").orderBy(order)
+    numbered = ordered_parts(df, [key, order]).drop("_place").withColumn("_rn", F.row_number().over(w))
     for c in carry:
         numbered = numbered.withColumn(f"_lag_{c}", F.lag(c).over(w))
 
-    summary = (numbered.groupBy(key, "_slice")
+    summary = (numbered.groupBy(key, "_part")
                .agg(F.count(F.lit(1)).alias("_n"),
                     F.max_by(F.struct(*[F.col(c).alias(c) for c in carry]), F.col(order)).alias("_last")))
-    w2 = Window.partitionBy(key).orderBy("_slice")
+    w2 = Window.partitionBy(key).orderBy("_part")
     summary = summary.select(
-        key, "_slice",
+        key, "_part",
         F.coalesce(F.sum("_n").over(w2.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
         F.lag("_last").over(w2).alias("_prev"))
 
-    out = numbered.join(summary, [key, "_slice"])
+    out = numbered.join(summary, [key, "_part"])
     out = out.withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("int"))
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_prev.{c}"))
                              .otherwise(F.col(f"_lag_{c}")))
-    return out.drop("_slice", "_rn", "_off", "_prev", *[f"_lag_{c}" for c in carry])
+    return out.drop("_part", "_rn", "_off", "_prev", *[f"_lag_{c}" for c in carry])
 
 
 def readmission_flag(days: int = READMISSION_DAYS):
@@ -149,13 +127,14 @@ def readmission_flag(days: int = READMISSION_DAYS):
     return F.when(hit, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def build_timeline(rows: DataFrame, tree: DataFrame, hot_rows: int = HOT_ROWS,
-                   slice_rows: int = SLICE_ROWS, days: int = READMISSION_DAYS) -> DataFrame:
-    """The labelled episode timeline, one row per (person_id, start)."""
+def build_timeline(rows: DataFrame, tree: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """The labelled episode timeline, one row per (person_id, start).
+
+    The rows are read twice: to merge them into episodes, which are stored, and to
+    rank the pseudonyms."""
     dim = code_dimension(tree)
-    prepared = prepared_rows(rows)
-    episodes = merge_episodes(prepared)
-    sets = secondary_sets(prepared, dim)
+    episodes = cut_lineage(merge_episodes(prepared_rows(rows)))
+    sets = secondary_sets(episodes.select("person_id", "start", F.explode("secondary_texts").alias("secondary_text")), dim)
     episodes = (episodes.join(sets, ["person_id", "start"], "left")
                 .withColumn("secondary_chapters",
                             F.coalesce(F.col("secondary_chapters"), F.array().cast("array<string>"))))
@@ -164,8 +143,7 @@ def build_timeline(rows: DataFrame, tree: DataFrame, hot_rows: int = HOT_ROWS,
     episodes = (episodes.withColumn("stay_micros", stay_micros)
                 .withColumn("stay_hours", F.col("stay_micros") / F.lit(3_600_000_000.0)))
     numbered = number_within(episodes, "person_id", "start",
-                             ["start", "stay_micros", "main_code"],
-                             hot_rows=hot_rows, slice_rows=slice_rows)
+                             ["start", "stay_micros", "main_code"])
     flagged = (numbered.withColumn("readmission", readmission_flag(days))
                .withColumn("prev_stay_hours", F.col("prev_stay_micros") / F.lit(3_600_000_000.0)))
     ids = dense_rank_values(rows.where(F.col("person_id").isNotNull()), "person_id", "patient_id")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carepath.functions.text import age_band_code, parse_timestamp, strip_ws
+from carepath.functions.text import age_band_code, code_shape as shape_of, parse_timestamp, strip_ws
 from carepath.operators.codes import annotate_codes, code_dimension, flatten_hierarchy as flatten
 from carepath.operators.timeline import OUTPATIENT_CARE, build_timeline as timeline_of, ingest
 from carepath.operators.timeline import timeline_counts
@@ -146,8 +146,7 @@ def visit_mean_interval(spark: SparkSession, data_dir: str, z: float = 1.96) ->
 def visit_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per visit count, one bin for every count 1..max, empty bins included."""
     counts = _visits(timeline(spark, data_dir)).groupBy("visits").agg(F.count(F.lit(1)).alias("patients"))
-    top = counts.agg(F.max("visits").alias("m"))
-    bins = top.select(F.explode(F.sequence(F.lit(1).cast("long"), F.col("m"))).alias("visits"))
+    bins = spark.range(1, 1 + (counts.agg(F.max("visits")).first()[0] or 0)).withColumnRenamed("id", "visits")
     return (bins.join(counts, "visits", "left")
             .select(F.col("visits").cast("long"), F.coalesce("patients", F.lit(0)).cast("long").alias("patients")))
 
@@ -360,3 +359,26 @@ def extract_prefix(spark: SparkSession, data_dir: str, n: int = 20000) -> DataFr
             break
         frac = min(1.0, frac * 1.5)
     return head.orderBy("row_key").limit(n)
+
+
+def code_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which typed main codes, secondary tokens and hierarchy codes look like diagnosis codes."""
+    rows, tree = _rows(spark, data_dir), read_table(spark, data_dir, "code_tree")
+    text = lambda source, c: (F.lit(source).alias("source"), c.alias("text"))
+    texts = (rows.select(*text("main", F.col("main_code")))
+             .union(rows.select(*text("secondary", F.explode(F.split("secondary_text", " ", -1)))))
+             .union(tree.select(*text("tree", F.col("code")))))
+    uses = texts.where("text is not null").groupBy("source", "text").agg(F.count(F.lit(1)).alias("uses"))
+    return uses.withColumns(shape_of("text"))
+
+
+def department_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes and patients that stay overnight in each department, night by night.
+
+    A stay covers every midnight strictly between its start and its end."""
+    last = F.date_sub(F.to_date(F.col("end") - F.expr("interval 1 microsecond")), 1)
+    nights = F.sequence(F.to_date("start"), last)
+    stays = timeline(spark, data_dir).where(F.to_date("start") <= last)
+    return (stays.where("end > start").select("department", "person_id", F.explode(nights).alias("night"))
+            .groupBy("department", "night")
+            .agg(F.count(F.lit(1)).alias("episodes"), F.countDistinct("person_id").alias("patients")))

@@ -292,6 +292,14 @@ def multiclass_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.unionByName(macro).select("model", F.col("class").cast("int"), "auc")
 
 
+def class_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision-recall points and average precision of every class against the rest, per model."""
+    keys = ["model", "class"]
+    points = M.score_points(M.one_vs_rest_counts(_classes(spark, data_dir).where(~M.has_nan()), keys[:1]), keys)
+    return (M.pr_points(points, keys).join(M.ap_from_points(points, keys), keys)
+            .select("model", F.col("class").cast("int"), "threshold", "precision", "recall", "ap"))
+
+
 def _micro_points(c: DataFrame) -> DataFrame:
     pairs = c.where(~M.has_nan()).select("model", "label", F.posexplode("probs").alias("cls", "score"))
     counts = M.score_counts(pairs, ["model"], positive=F.col("label") == F.col("cls"))

@@ -93,7 +93,12 @@ def cross_validate(train: DataFrame, folds: list[int], make, params: dict, score
 def search(spark: SparkSession, train: DataFrame, make, space: dict, n_trials: int, score_fn,
            seed: int = 42, rebalance=None, fixed: list[dict] | None = None) -> tuple[DataFrame, dict, float | None]:
     """Score every sampled parameter set by its mean fold metric; return the
-    trial table (trial, params, fold, metric), the best parameters and their mean."""
+    trial table (trial, params, fold, metric), the best parameters and their mean.
+
+    ``fixed`` gives the parameter sets instead.  A single one needs no scoring: it is
+    returned at once, with an empty trial table."""
+    if fixed is not None and len(fixed) == 1:
+        return spark.createDataFrame([], "trial int, params string, fold int, metric double"), fixed[0], None
     folds = [r["fold"] for r in train.select("fold").distinct().orderBy("fold").collect()]
     candidates = fixed if fixed is not None else sample_params(space, n_trials, seed)
     rows, best, best_value = [], None, None
@@ -109,6 +114,10 @@ def search(spark: SparkSession, train: DataFrame, make, space: dict, n_trials: i
     return trials, (best if best is not None else candidates[0]), best_value
 
 
+def _given(params: dict | None) -> list[dict] | None:
+    return None if params is None else [params]
+
+
 def _p1(col: str = "probability"):
     return vector_to_array(F.col(col))[1]
 
@@ -172,12 +181,12 @@ def _score_binary(model) -> callable:
 
 
 def train_readmission_trees(spark: SparkSession, data_dir: str, n_trials: int = 100, seed: int = 42,
-                            out_path: str | None = None) -> DataFrame:
+                            out_path: str | None = None, params: dict | None = None) -> DataFrame:
     """Tuned boosted trees for 30-day readmission; scores of the held-out rows."""
     table, train = _tabular_training(spark, data_dir, seed)
     feats = _readmission_features()
     trials, best, _ = search(spark, train, lambda p: _gbt(p, feats), TREE_SPACE, n_trials,
-                          _score_binary(None), seed)
+                             _score_binary(None), seed, fixed=_given(params))
     model = _gbt(best, feats).fit(train)
     base = out_path or work_path(spark, "readmission-trees")
     model = _persist(spark, model, base, "readmission-trees", trials, best)
@@ -189,13 +198,13 @@ def train_readmission_trees(spark: SparkSession, data_dir: str, n_trials: int =
 
 
 def train_readmission_logistic(spark: SparkSession, data_dir: str, n_trials: int = 20, seed: int = 42,
-                               out_path: str | None = None) -> DataFrame:
+                               out_path: str | None = None, params: dict | None = None) -> DataFrame:
     """Tuned L2 logistic regression for 30-day readmission; scores of the held-out rows."""
     table, train = _tabular_training(spark, data_dir, seed)
     feats = _readmission_features()
     n = train.count()
     trials, best, _ = search(spark, train, lambda p: _logistic(p, feats, n), LOGISTIC_SPACE, n_trials,
-                          _score_binary(None), seed)
+                             _score_binary(None), seed, fixed=_given(params))
     model = _logistic(best, feats, n).fit(train)
     base = out_path or work_path(spark, "readmission-logistic")
     model = _persist(spark, model, base, "readmission-logistic", trials, best)
@@ -296,6 +305,31 @@ def class_test_reports(scored: DataFrame, base: str) -> None:
         .write.mode("overwrite").parquet(f"{base}/named_report")
 
 
+TREE_PARAMS = {"maxIter": 60, "maxDepth": 4, "subsamplingRate": 0.8}
+CHAPTER_PARAMS = {"maxDepth": 5, "maxIter": 20}
+HISTORY_PARAMS = {"learner": "mlp", "hidden": 64, "maxIter": 50}
+
+
+def fit_readmission_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees for 30-day readmission, fitted once with set parameters; held-out scores."""
+    return train_readmission_trees(spark, data_dir, params=TREE_PARAMS)
+
+
+def fit_chapter_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-vs-rest trees for the chapter, fitted once with set parameters; held-out probabilities."""
+    return train_chapter_trees(spark, data_dir, params=CHAPTER_PARAMS)
+
+
+def fit_readmission_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission from history windows, fitted once with set parameters; held-out scores."""
+    return train_readmission_from_history(spark, data_dir, params=HISTORY_PARAMS)
+
+
+def fit_chapter_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next chapter from history windows, fitted once with set parameters; held-out probabilities."""
+    return train_chapter_from_history(spark, data_dir, params=HISTORY_PARAMS)
+
+
 STAGES = [
     ("0", {"maxIter": list(range(50, 250, 10))}),
     ("1", {"maxDepth": [1, 2, 3], "minInstancesPerNode": list(range(1, 10))}),
@@ -312,12 +346,12 @@ def _grid(space: dict) -> list[dict]:
     return out
 
 
-def staged_grid_search(spark: SparkSession, data_dir: str, seed: int = 42, stage_limit: int | None = None) -> DataFrame:
+def staged_grid_search(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Tune boosted-tree parameters stage by stage, each grid holding earlier winners fixed.
 
     The L1 stages are scored like the others; MLlib's trees have no L1 term, so
-    those candidates differ only in the recorded value.  ``stage_limit`` caps
-    the candidates scored per stage (None scores every grid point)."""
+    those candidates differ only in the recorded value.  The winner so far is scored with
+    every later grid, so the best AUC never falls."""
     _, train = _tabular_training(spark, data_dir, seed)
     feats = _readmission_features()
     fixed: dict = {}
@@ -328,13 +362,10 @@ def staged_grid_search(spark: SparkSession, data_dir: str, seed: int = 42, stage
     while i < len(stages):
         name, space = stages[i]
         grid = [{**fixed, **g} for g in _grid(space)]
-        scored_grid = grid if stage_limit is None else grid[:stage_limit]
+        scored_grid = grid + ([fixed] if fixed and fixed not in grid else [])
         _, best, auc = search(spark, train, lambda p: _gbt(p, feats), {}, 0, _score_binary(None), seed,
                               fixed=scored_grid)
-        if best_auc is not None and auc is not None and auc < best_auc:
-            auc = best_auc
-        else:
-            fixed = best
+        fixed = best
         best_auc = auc if auc is not None else best_auc
         rows.append((name, len(grid), json.dumps(fixed, sort_keys=True), best_auc))
         if name == "4" and fixed.get("regAlpha", 0.0) != 0.0:
@@ -347,7 +378,7 @@ def staged_grid_search(spark: SparkSession, data_dir: str, seed: int = 42, stage
 # ---------------------------------------------------------------- tabular chapter
 
 def train_chapter_trees(spark: SparkSession, data_dir: str, n_trials: int = 10, seed: int = 42,
-                        min_count: int = 1001, out_path: str | None = None) -> DataFrame:
+                        min_count: int = 1001, out_path: str | None = None, params: dict | None = None) -> DataFrame:
     """Class-weighted one-vs-rest boosted trees of the main-diagnosis chapter.
 
     Each training fold is rebalanced toward the mean class size; rows carry
@@ -391,7 +422,7 @@ def train_chapter_trees(spark: SparkSession, data_dir: str, n_trials: int = 10,
         return macro_auc_of(with_softmax(scored, classes), classes)
 
     trials, best, _ = search(spark, train, make, {"maxDepth": ("int", 1, 10), "maxIter": ("int", 10, 40)},
-                          n_trials, score, seed, rebalance=rebalance)
+                          n_trials, score, seed, rebalance=rebalance, fixed=_given(params))
     model = make(best).fit(with_class_weights(train))
     base = out_path or work_path(spark, "chapter-trees")
     model = _persist(spark, model, base, "chapter-trees", trials, best)
@@ -453,14 +484,14 @@ VIEW_WIDTH = S.HISTORY_LENGTH * S.FEATURES + 3 * S.FEATURES
 def _history_split(inputs: DataFrame, task: str, features: list[str], seed: int):
     windows = D.history_windows(inputs, features, task)
     samples = windows.select(F.col("patient_id").alias("patient"), "visit", "task", "seq", "length", "label",
-                             (F.col("patient_id") * 100000 + F.col("visit")).alias("sample_id"))
+                             (F.shiftleft("patient_id", 32) + F.col("visit")).alias("sample_id"))
     samples = cut_lineage(samples)
     sides = splits.group_holdout_split(samples, 5, seed).select("patient", "is_test")
     return cut_lineage(samples.join(sides, "patient"))
 
 
 def train_readmission_from_history(spark: SparkSession, data_dir: str, n_trials: int = 20, seed: int = 42,
-                                   out_path: str | None = None) -> DataFrame:
+                                   out_path: str | None = None, params: dict | None = None) -> DataFrame:
     """Readmission from each episode's preceding history; scores of held-out patients' windows."""
     inputs = D.readmission_inputs(timeline(spark, data_dir))
     samples = _history_split(inputs, "readmission", D.READMISSION_STEP, seed)
@@ -469,7 +500,7 @@ def train_readmission_from_history(spark: SparkSession, data_dir: str, n_trials:
     folds = splits.stratified_group_folds(train, seed).select("sample_id", "fold")
     train = cut_lineage(_view(train.join(folds, "sample_id")))
     trials, best, _ = search(spark, train, lambda p: _sequence_learner(p, 2, VIEW_WIDTH), SEQUENCE_SPACE,
-                          n_trials, _score_binary(None), seed)
+                             n_trials, _score_binary(None), seed, fixed=_given(params))
     model = _persist(spark, _sequence_learner(best, 2, VIEW_WIDTH).fit(train), out_path,
                      "readmission-history", trials, best)
     test = _view(samples.where(F.col("is_test")))
@@ -478,7 +509,7 @@ def train_readmission_from_history(spark: SparkSession, data_dir: str, n_trials:
 
 
 def train_chapter_from_history(spark: SparkSession, data_dir: str, n_trials: int = 20, seed: int = 42,
-                               min_count: int = 300, out_path: str | None = None) -> DataFrame:
+                               min_count: int = 300, out_path: str | None = None, params: dict | None = None) -> DataFrame:
     """Next main-diagnosis chapter from history; class probabilities of held-out windows.
 
     Folds with empty or NaN predictions or missing classes are skipped."""

@@ -102,7 +102,7 @@ def class_knn(spark: SparkSession, data_dir: str, k: int = 5, length: int = S.HI
 
 
 def sequence_smote(spark: SparkSession, data_dir: str, ratio: float = 0.5, k: int = 5,
-                   pool: int | None = 20000, seed: int = 42) -> DataFrame:
+                   pool: int | None = None, seed: int = 42) -> DataFrame:
     """Small classes grown to half the largest by interpolating with near neighbours."""
     return B.sequence_smote(_samples(spark, data_dir), ratio, k, pool, seed)
 
@@ -114,13 +114,41 @@ def temporal_smote(spark: SparkSession, data_dir: str, k: int = 5, pool: int | N
 
 
 def hybrid_balance(spark: SparkSession, data_dir: str, under: float = 0.5, over: float = 0.5, k: int = 5,
-                   pool: int | None = 40000, undersampling: bool = False, seed: int = 42) -> DataFrame:
+                   pool: int | None = None, undersampling: bool = False, seed: int = 42) -> DataFrame:
     """Optional shrink of large classes, then noisy neighbour growth of small ones."""
     return B.hybrid_balance(_samples(spark, data_dir), under, over, k, pool, undersampling, seed)
 
 
+def class_size_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class sizes that hybrid balancing would give with fraction, count and median targets."""
+    tasks: dict = {}
+    for (task, label), n in B.class_sizes(_samples(spark, data_dir), ["task", "label"]).items():
+        tasks.setdefault(task, {})[label] = n
+    rows = [(task, plan, label, classes[label], *sizes) for task, classes in tasks.items()
+            for plan in ("fraction", "count", "median")
+            for label, sizes in B.planned_sizes(classes, target=plan).items()]
+    return spark.createDataFrame(rows, "task string, plan string, label int, n long, shrunk long, planned long")
+
+
 # ---------------------------------------------------------------- tuning logs
 
+# Trials of one full search, each scored on five folds.
+SEARCH_TRIALS = {"trees": 100, "logistic": 20, "network": 20}
+SEARCH_FOLDS = 5
+
+
+def model_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials that each kind of model search must run, and how many the logged searches still owe."""
+    budget = spark.createDataFrame(list(SEARCH_TRIALS.items()), "learner string, trials int")
+    logged = (read_table(spark, data_dir, "tuning_trials").join(F.broadcast(budget), "learner")
+              .groupBy("learner", "trials", "study_id").agg(F.countDistinct("trial").alias("run"))
+              .groupBy("learner").agg(F.count(F.lit(1)).alias("studies"), F.sum("run").alias("run"),
+                                      F.sum(F.greatest(F.col("trials") - F.col("run"), F.lit(0))).alias("owed")))
+    return (budget.join(logged, "learner", "left")
+            .select("learner", "trials", F.lit(SEARCH_FOLDS).alias("folds"), (F.col("trials") * SEARCH_FOLDS).alias("fits"),
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("studies", "run", "owed")]))
+
+
 def trial_summary(trials: DataFrame, patience: int = 5, min_delta: float = 0.0) -> DataFrame:
     """Per study: kept trials, best trial and value, its parameters, and the
     trial at which patience-based early stopping would stop."""

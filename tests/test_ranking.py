@@ -1,6 +1,16 @@
 """Global ranks spread over buckets equal one window over all rows."""
 
 from carepath.operators import ranking
+from carepath.session import cut_lineage
+
+
+def cut_without_merging_parts(spark, df):
+    """Small tables keep their partitions, as large ones do by themselves."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        return cut_lineage(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 def _rows():
@@ -15,18 +25,17 @@ def _rows():
 def test_bucketed_rank_equals_sorted_position(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "person string, t long")
-    ranked = ranking.global_row_number(df, ["person", "t"], "r", buckets=7, single_task_rows=10)
+    ranked = ranking.global_row_number(df, ["person", "t"], "r")
     got = {(r["person"], r["t"]): r["r"] for r in ranked.collect()}
     want = {row: i + 1 for i, row in enumerate(sorted(rows))}
     assert got == want
 
 
-def test_bucket_count_is_capped(spark):
-    rows = _rows()
-    df = spark.createDataFrame(rows, "person string, t long")
-    ranked = ranking.global_row_number(df, ["person", "t"], "r",
-                                       buckets=ranking.MAX_BUCKETS * 4, single_task_rows=10)
-    assert sorted(r["r"] for r in ranked.collect()) == list(range(1, len(rows) + 1))
+def test_one_value_may_hold_most_rows(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "cut_lineage", lambda df: cut_without_merging_parts(spark, df))
+    df = spark.createDataFrame([("hot" if i % 3 else f"p{i}", i) for i in range(3000)], "person string, t long")
+    parts = ranking.ordered_parts(df.repartition(8), ["person", "t"]).where("person = 'hot'").groupBy("_part").count().collect()
+    assert len(parts) > 1 and sum(r["count"] for r in parts) == 2000
 
 
 def test_dense_rank_skips_nulls_and_repeats(spark):

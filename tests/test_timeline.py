@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from carepath.operators.codes import code_dimension
 from carepath.operators.timeline import build_timeline, number_within
 from carepath.plans import etl, timeline_sql
 from carepath.sources.tables import CODE_TREE, EPISODE_ROWS, read_table
@@ -119,16 +120,23 @@ def test_duplicate_merge_and_secondary_sets(spark):
     assert r["main_block"] == "A00-A09"
 
 
-def test_hot_key_slicing_matches_single_window(spark):
-    ts = [dt.datetime(2020, 1, 1) + dt.timedelta(hours=7 * i) for i in range(300)]
-    rows = [("hot", t, i) for i, t in enumerate(ts)] + [("cold", ts[i], 1000 + i) for i in range(5)]
-    df = spark.createDataFrame(rows, "k string, start timestamp_ntz, v long")
-    sliced = number_within(df, "k", "start", ["v"], hot_rows=20, slice_rows=17)
-    whole = number_within(df, "k", "start", ["v"], hot_rows=10**9)
-    a = sorted(tuple(r) for r in sliced.select("k", "start", "visit", "prev_v").collect())
-    b = sorted(tuple(r) for r in whole.select("k", "start", "visit", "prev_v").collect())
-    assert a == b
-    assert max(x[2] for x in a) == 300
+def test_patient_with_most_rows_spans_tasks(spark):
+    ts = [dt.datetime(2020, 1, 1) + dt.timedelta(hours=7 * i) for i in range(3000)]
+    rows = [("hot", t, i) for i, t in enumerate(ts)] + [("cold", ts[i], 9000 + i) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, start timestamp_ntz, v long").repartition(8)
+    got = number_within(df, "k", "start", ["v"]).select("k", "start", "visit", "prev_v").collect()
+    want = [("hot", t, i + 1, i - 1 if i else None) for i, t in enumerate(ts)]
+    want += [("cold", ts[i], i + 1, 8999 + i if i else None) for i in range(5)]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_timeline_reads_the_extract_twice_at_most(spark):
+    """Counted over all plans of the build, stored intermediate results included."""
+    folder = scale_dir("0.001")
+    dim = code_dimension(read_table(spark, folder, "code_tree"))
+    assert "Join" not in dim._jdf.queryExecution().optimizedPlan().toString()
+    plan = build_timeline(read_table(spark, folder, "episode_rows"), read_table(spark, folder, "code_tree"))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 0
 
 
 def test_extract_prefix_is_smallest_keys(spark):
