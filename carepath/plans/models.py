@@ -315,6 +315,11 @@ def fit_readmission_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_readmission_trees(spark, data_dir, params=TREE_PARAMS)
 
 
+def fit_readmission_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 logistic regression for 30-day readmission, fitted once with set parameters; held-out scores."""
+    return train_readmission_logistic(spark, data_dir, params={"maxIter": 100})
+
+
 def fit_chapter_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest trees for the chapter, fitted once with set parameters; held-out probabilities."""
     return train_chapter_trees(spark, data_dir, params=CHAPTER_PARAMS)
@@ -533,7 +538,7 @@ def train_chapter_from_history(spark: SparkSession, data_dir: str, n_trials: int
         return macro_auc_of(s, classes)
 
     trials, best, _ = search(spark, _view(train), lambda p: _sequence_learner(p, classes, VIEW_WIDTH),
-                          SEQUENCE_SPACE, n_trials, score, seed, rebalance=lambda d: rebalance(d))
+                          SEQUENCE_SPACE, n_trials, score, seed, rebalance=rebalance, fixed=_given(params))
     model = _persist(spark, _sequence_learner(best, classes, VIEW_WIDTH).fit(_view(train)), out_path,
                      "chapter-history", trials, best)
     test = _view(samples.where(F.col("is_test")))
