@@ -86,14 +86,16 @@ def roc_points(points: DataFrame, groups: list[str]) -> DataFrame:
     return starts.unionByName(pts)
 
 
-def auc_from_points(points: DataFrame, groups: list[str]) -> DataFrame:
-    """(groups, positives, negatives, auc): trapezoid area; ties count one half."""
+def auc_from_points(points: DataFrame, groups: list[str], **more: Column) -> DataFrame:
+    """(groups, positives, negatives, auc): trapezoid area; ties count one half.
+    ``more`` are further aggregates of the points, by name."""
     area = F.sum(F.col("neg").cast("double") * (2 * F.col("tp") - F.col("pos")))
     return points.groupBy(*groups).agg(
-        F.max("P").alias("positives"), F.max("N").alias("negatives"), area.alias("_a")) \
+        F.max("P").alias("positives"), F.max("N").alias("negatives"), area.alias("_a"),
+        *(c.alias(name) for name, c in more.items())) \
         .select(*groups, F.col("positives").cast("long"), F.col("negatives").cast("long"),
                 F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                       F.col("_a") / (2.0 * F.col("positives") * F.col("negatives"))).alias("auc"))
+                       F.col("_a") / (2.0 * F.col("positives") * F.col("negatives"))).alias("auc"), *more)
 
 
 def ap_from_points(points: DataFrame, groups: list[str]) -> DataFrame:

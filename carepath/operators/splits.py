@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from carepath.operators.ranking import global_row_number, rank_within, uniform
 
+#: Draws that stratified group folds choose from.
+ASSIGNMENTS = 16
+
 
 def holdout_split(df: DataFrame, key: str, test: float = 0.3, seed: int = 42,
                   purpose: str = "holdout") -> DataFrame:
@@ -52,26 +55,31 @@ def stratified_group_folds(samples: DataFrame, seed: int = 42, k_default: int =
                            fixed_k_tasks: tuple[str, ...] = ("readmission",)) -> DataFrame:
     """Folds that never split a patient and keep class shares close.
 
-    A patient's stratum is its rarest class (by task-wide class size).  Patients
-    are ordered by (stratum, most samples first, pseudo-random value) and dealt
-    to folds in snake order, so every stratum is spread evenly and every fold
-    gets a patient when there are at least k.  Tasks outside ``fixed_k_tasks``
-    use k = min(k_default, smallest class size).
+    Patients with like samples are neighbours in an order by their samples of each class,
+    rarest class first, and every k neighbours go to k different folds.  Which one goes
+    where is drawn ``ASSIGNMENTS`` times; per task, the draw whose class counts lie closest
+    to equal shares is kept.  So every fold gets a patient when there are at least k.
+    Tasks outside ``fixed_k_tasks`` use k = min(k_default, smallest class size).
     """
-    sizes = samples.groupBy("task", "label").agg(F.count(F.lit(1)).alias("_csize"))
+    held = samples.groupBy("task", "patient", "label").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = held.groupBy("task", "label").agg(F.sum("_n").alias("_csize"))
     ks = sizes.groupBy("task").agg(F.min("_csize").alias("_min")).select(
         "task", F.when(F.col("task").isin(*fixed_k_tasks), F.lit(k_default))
         .otherwise(F.least(F.lit(k_default), F.col("_min"))).cast("int").alias("_k"))
-    tagged = samples.join(F.broadcast(sizes), ["task", "label"])
-    ents = tagged.groupBy("task", "patient").agg(
-        F.min_by(F.struct("_csize", "label"), F.struct("_csize", "label")).alias("_s"),
-        F.count(F.lit(1)).alias("_samples"))
-    ents = ents.select("task", "patient", F.col("_s._csize").alias("_ss"), F.col("_s.label").alias("_sl"),
-                       (-F.col("_samples")).alias("_neg"), uniform(seed, "group_folds", "patient").alias("_u"))
-    r = rank_within(ents, ["task"], ["_ss", "_sl", "_neg", "_u", "patient"], "_rank")
-    r = r.join(F.broadcast(ks), "task")
-    pos = (F.col("_rank") - 1) % F.col("_k")
-    cycle = F.floor((F.col("_rank") - 1) / F.col("_k"))
-    fold = F.when(cycle % 2 == 0, pos).otherwise(F.col("_k") - 1 - pos).cast("int")
-    folds = r.select("task", "patient", fold.alias("fold"))
+    by_class = F.sort_array(F.collect_list(F.struct("_csize", "label", (-F.col("_n")).alias("_neg"))))
+    ents = (held.join(F.broadcast(sizes), ["task", "label"]).groupBy("task", "patient")
+            .agg(by_class.alias("_classes")).withColumn("_u", uniform(seed, "group_folds", "patient")))
+    ranked = rank_within(ents, ["task"], ["_classes", "_u", "patient"], "_rank").join(F.broadcast(ks), "task")
+
+    place = (F.col("_rank") - 1) % F.col("_k")
+    turn = F.xxhash64(F.lit(seed), F.floor((F.col("_rank") - 1) / F.col("_k")), F.col("_draw"))
+    fold = F.pmod(F.pmod(F.shiftright(turn, 1), F.col("_k")) + F.when(turn % 2 == 0, place).otherwise(-place),
+                  F.col("_k")).cast("int")
+    drawn = ranked.withColumn("_draw", F.explode(F.sequence(F.lit(1), F.lit(ASSIGNMENTS))))
+    loads = (drawn.select("task", "_draw", fold.alias("fold"), F.inline("_classes"))
+             .groupBy("task", "_draw", "label", "_csize", "fold").agg(F.sum("_neg").alias("_neg")))
+    # The squares of a class's fold counts sum to the least where the counts are equal.
+    uneven = loads.groupBy("task", "_draw").agg(F.round(F.sum(F.col("_neg") * F.col("_neg") / F.col("_csize")), 6).alias("_sum"))
+    best = uneven.groupBy("task").agg(F.min_by("_draw", F.struct("_sum", "_draw")).alias("_draw"))
+    folds = ranked.join(F.broadcast(best), "task").select("task", "patient", fold.alias("fold"))
     return samples.join(folds, ["task", "patient"]).select("sample_id", "task", "patient", "label", "fold")

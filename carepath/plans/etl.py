@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.functions.text import age_band_code, code_shape as shape_of, parse_timestamp, strip_ws
-from carepath.operators.codes import annotate_codes, code_dimension, flatten_hierarchy as flatten
+from carepath.operators.codes import MISSING_DIAGNOSIS, annotate_codes, code_dimension, flatten_hierarchy as flatten
 from carepath.operators.timeline import OUTPATIENT_CARE, build_timeline as timeline_of, ingest
 from carepath.operators.timeline import timeline_counts
 from carepath.sources.sinks import write_csv, write_parquet
@@ -218,6 +218,29 @@ def secondary_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("t_kept_as").alias("kept_as"))
 
 
+def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each secondary chapter accompanies each main chapter, and how much more than by chance.
+
+    An episode's secondary codes come from all of its extract rows; words and numbers in
+    them are left out, and so are episodes without a main diagnosis."""
+    episodes = (timeline(spark, data_dir).where(~F.col("main_chapter").eqNullSafe(F.lit(MISSING_DIAGNOSIS)))
+                .select("person_id", "start", "main_chapter"))
+    codes = F.filter(F.split("secondary_text", " ", -1), lambda t: (F.length(t) <= 5) & t.rlike("^[A-Za-z][0-9]{2}"))
+    tokens = _rows(spark, data_dir).select("person_id", parse_timestamp("start_text").alias("start"),
+                                           F.explode(codes).alias("token"))
+    chapters = (annotate_codes(tokens, "token", code_dimension(_tree(spark, data_dir)), "secondary_", want=("chapter",))
+                .where("secondary_chapter is not null").select("person_id", "start", "secondary_chapter").distinct())
+    pairs = (episodes.join(chapters, ["person_id", "start"]).groupBy("main_chapter", "secondary_chapter")
+             .agg(F.count(F.lit(1)).alias("episodes"))
+             .withColumn("with_secondary", F.sum("episodes").over(Window.partitionBy("secondary_chapter"))))
+    mains = episodes.groupBy(F.col("main_chapter").alias("main")).agg(F.count(F.lit(1)).alias("with_main"))
+    share = F.col("episodes") / F.col("with_main")
+    return (pairs.join(mains, F.col("main_chapter").eqNullSafe(F.col("main")))
+            .crossJoin(F.broadcast(mains.agg(F.sum("with_main").alias("n"))))
+            .select("main_chapter", "secondary_chapter", "episodes", share.alias("share"),
+                    (share / (F.col("with_secondary") / F.col("n"))).alias("lift")))
+
+
 def code_block_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeline episodes with the block range and block label of the main code."""
     tree = _tree(spark, data_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepath.functions.text import strip_ws
 from carepath.operators import metrics as M
 from carepath.sources.sinks import write_csv, write_json_params
 from carepath.sources.tables import read_table
@@ -46,6 +47,25 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.auc_from_points(_fold_points(_binary(spark, data_dir)), ["model", "fold"])
 
 
+def subgroup_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission rate, mean score and AUC of every model per sex, age band, care level and urgency.
+
+    Texts are compared without white space at their ends, sex in upper case.  A null text, or
+    a score whose episode row is unknown, belongs to the group with value null."""
+    people = read_table(spark, data_dir, "episode_rows").select(
+        F.col("row_key").alias("key"), F.upper(strip_ws("sex")).alias("sex"),
+        *(strip_ws(c).alias(c) for c in ("age_band", "care", "urgency")))
+    group = F.explode(F.array(*(F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in people.columns[1:])))
+    scores = _binary(spark, data_dir).where(M.valid_score()).select("key", "model", "label", "score")
+    rows = scores.join(people, "key", "left").select("model", "label", "score", group.alias("g")).select("*", "g.*")
+    keys = ["model", "attribute", "value"]
+    found = M.auc_from_points(M.score_points(M.score_counts(rows, keys), keys), keys,
+                              total=F.sum(F.col("score") * (F.col("pos") + F.col("neg"))))
+    n = F.col("positives") + F.col("negatives")
+    return found.select(*keys, n.alias("rows"), "positives", (F.col("positives") / n).alias("rate"),
+                        (F.col("total") / n).alias("mean_score"), "auc")
+
+
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision-recall points at every distinct score, per model over all folds."""
     return M.pr_points(_model_points(_binary(spark, data_dir)), ["model"])

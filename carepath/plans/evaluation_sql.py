@@ -14,6 +14,28 @@ b AS (SELECT model, fold, (label = 1)::INT AS pos, score FROM binary_scores
       WHERE score IS NOT NULL AND lower(score::VARCHAR) <> 'nan'),
 g AS (SELECT model, fold, pos, score FROM b UNION ALL SELECT model, NULL::INT, pos, score FROM b)"""
 
+SUBGROUP_EVALUATION_SQL = """
+WITH people AS (
+  SELECT row_key, unnest(['sex', 'age_band', 'care', 'urgency']) AS attribute,
+         unnest([upper(regexp_replace(sex, '^\\s+|\\s+$', '', 'g')), regexp_replace(age_band, '^\\s+|\\s+$', '', 'g'),
+                 regexp_replace(care, '^\\s+|\\s+$', '', 'g'), regexp_replace(urgency, '^\\s+|\\s+$', '', 'g')]) AS value
+  FROM episode_rows),
+scored AS (
+  SELECT model, a.attribute, value, label, score
+  FROM (SELECT * FROM binary_scores WHERE score IS NOT NULL AND NOT isnan(score))
+  CROSS JOIN (SELECT unnest(['sex', 'age_band', 'care', 'urgency']) AS attribute) a
+  LEFT JOIN people ON row_key = key AND people.attribute = a.attribute),
+ranked AS (
+  SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY model, attribute, value, score) - 1) / 2.0 AS place
+  FROM scored WINDOW w AS (PARTITION BY model, attribute, value ORDER BY score))
+SELECT model, attribute, value, count(*) AS rows, count(*) FILTER (label = 1) AS positives,
+       avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS rate, avg(score) AS mean_score,
+       CASE WHEN count(*) FILTER (label = 1) BETWEEN 1 AND count(*) - 1 THEN
+         (sum(place) FILTER (label = 1) - count(*) FILTER (label = 1) * (count(*) FILTER (label = 1) + 1) / 2.0)
+         / (count(*) FILTER (label = 1) * (count(*) - count(*) FILTER (label = 1))::DOUBLE) END AS auc
+FROM ranked GROUP BY ALL
+"""
+
 ROC_AUC_SQL = f"""
 WITH {_VALID},
 r AS (

@@ -8,6 +8,7 @@ from conftest import scale_dir
 from test_timeline import _same
 
 CASES = [
+    (evaluation.subgroup_evaluation, "SUBGROUP_EVALUATION_SQL", ["model", "attribute", "value"]),
     (evaluation.roc_auc, "ROC_AUC_SQL", ["model", "fold"]),
     (evaluation.average_precision, "AVERAGE_PRECISION_SQL", ["model", "fold"]),
     (evaluation.best_f1_threshold, "BEST_F1_THRESHOLD_SQL", ["model", "fold"]),
@@ -27,7 +28,7 @@ CASES = [
 def test_matches_reference_sql(spark, job, sql, key, scale):
     folder = scale_dir(scale) if scale != "odd" else scale_dir("0.001").replace("sf0.001", "odd")
     con = duckdb.connect()
-    for t in ["binary_scores", "class_scores", "history_samples"]:
+    for t in ["binary_scores", "class_scores", "history_samples", "episode_rows"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     got = job(spark, folder).toPandas()
     ref = con.sql(getattr(evaluation_sql, sql)).df()[list(got.columns)]

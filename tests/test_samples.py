@@ -11,6 +11,7 @@ from carepath.operators import balance as B
 from carepath.operators.neighbours import knn_within
 from carepath.plans import samples as P
 from carepath.sources.tables import HISTORY_SAMPLES, TUNING_TRIALS
+from conftest import scale_dir
 
 
 def _windows(sizes, seed=1):
@@ -65,6 +66,17 @@ def test_knn_matches_brute_force(spark, windows):
         assert have == want
 
 
+def test_group_folds_keep_class_shares(spark):
+    folds = P.stratified_group_folds(spark, scale_dir("0.01"))
+    k = {r["task"]: r["k"] for r in folds.groupBy("task").agg((F.max("fold") + 1).alias("k")).collect()}
+    counts = {}
+    for r in folds.groupBy("task", "label", "fold").count().collect():
+        counts.setdefault((r["task"], r["label"]), []).append(r["count"])
+    for (task, label), held in counts.items():
+        share = sum(held) / k[task]
+        assert max(held) <= share * 1.25 + 4, (task, label, held)
+
+
 def test_group_splits_keep_patients_whole(spark, windows, table_dir):
     d = table_dir("history_samples", _windows([100, 45, 10, 1]), HISTORY_SAMPLES)
     hold = P.group_holdout_split(spark, d).collect()

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+import re
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -9,7 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from carepath.operators.codes import code_dimension
+from carepath.functions.text import parse_timestamp
+from carepath.operators.codes import MISSING_DIAGNOSIS, code_dimension
 from carepath.operators.timeline import build_timeline, number_within
 from carepath.plans import etl, timeline_sql
 from carepath.sources.tables import CODE_TREE, EPISODE_ROWS, read_table
@@ -144,3 +147,24 @@ def test_extract_prefix_is_smallest_keys(spark):
     got = etl.extract_prefix(spark, folder, n=100).select("row_key").collect()
     keys = sorted(r["row_key"] for r in read_table(spark, folder, "episode_rows").select("row_key").collect())
     assert sorted(r["row_key"] for r in got) == keys[:100]
+
+
+def test_comorbidity_counts_each_chapter_once_per_episode(spark):
+    folder = scale_dir("0.001")
+    chapter = {r.token: r.chapter for r in etl.secondary_code_audit(spark, folder).collect()}
+    rows = spark.read.parquet(f"{folder}/episode_rows.parquet").select(
+        "person_id", parse_timestamp("start_text").alias("start"), "secondary_text").collect()
+    held = {}
+    for r in rows:
+        codes = [t for t in (r.secondary_text or "").split(" ") if len(t) <= 5 and re.match("[A-Za-z][0-9]{2}", t)]
+        held.setdefault((r.person_id, r.start), set()).update(chapter[t] for t in codes)
+    episodes = [(r.main_chapter, held[r.person_id, r.start]) for r in etl.timeline(spark, folder).collect()
+                if r.main_chapter != MISSING_DIAGNOSIS]
+    mains = Counter(m for m, _ in episodes)
+    seconds = Counter(s for _, found in episodes for s in found)
+    pairs = Counter((m, s) for m, found in episodes for s in found)
+    got = {(r.main_chapter, r.secondary_chapter): r for r in etl.comorbidity_pairs(spark, folder).collect()}
+    assert pairs and got.keys() == pairs.keys()
+    for (m, s), n in pairs.items():
+        assert got[m, s].episodes == n and got[m, s].share == pytest.approx(n / mains[m])
+        assert got[m, s].lift == pytest.approx(n / mains[m] / (seconds[s] / len(episodes)))
