@@ -1,28 +1,34 @@
-"""Removal of passages that other documents repeat, paragraph by paragraph.
+"""Removal of passages that other documents repeat, wherever their lines break.
 
-Paragraphs are lines of at least 20 words.  MinHash bands bring similar ones together, the
-exact Jaccard similarity of their five-word shingles decides, and of each connected
-class of paragraphs the first occurrence stays.
+Two kinds are found.  Every run of 20 words or more that stands earlier in the corpus is
+removed in its full length, be it part of a line or several lines.  Paragraphs, lines of at
+least 20 words, are also removed if they are only similar: MinHash bands bring them
+together, the exact Jaccard similarity of their five-word shingles decides, and of each
+connected class of paragraphs the first occurrence stays.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.llm.components import components
+from carepath.llm.suffixes import string_runs
 from carepath.llm.texts import base_powers, mixed, prefix_hashes, slices, span_hashes, utf8, word_hashes
-from carepath.session import cut_lineage
+from carepath.session import cut_lineage, free_shuffles
 from carepath.sources.tables import scan_parquet, table_path
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-#: Shorter lines are left alone: they recur by chance or custom.
+#: Shorter passages are left alone: they recur by chance or custom.
 LEAST_WORDS = 20
+#: Runs of words are filed under one of their grams of so many words.
+GRAM_WORDS = 8
 #: Five bands of two rows: two paragraphs of similarity 0.8 meet with probability 0.994.
 BANDS, ROWS = 5, 2
 #: Paragraphs of one bucket that are compared in one go; larger buckets are compared block by block.
@@ -34,10 +40,11 @@ TASK_ROWS = 20_000
 WORD_BYTES = np.arange(256, dtype=np.uint8)
 WORD_BYTES[0x41:0x5B] += 32
 WORD_BYTES[[0x20, *range(0x09, 0x0E)]] = 0
+WORD = re.compile(rb"[^\x00\x09-\x0D\x20]+")
 
 
 class Paragraphs:
-    """The paragraphs of some texts: whose they are, their line numbers, hashes and shingles."""
+    """The paragraphs of some texts: whose they are, their first words' places, lengths, hashes and shingles."""
 
     def __init__(self, texts: pa.Array, least_words: int):
         data, at = utf8(texts)
@@ -48,10 +55,11 @@ class Paragraphs:
         chosen = np.flatnonzero(counts >= max(least_words, SHINGLE_WORDS))
         # An empty text shares its offset with the next one, which is the last to begin there.
         self.text = np.searchsorted(at, lines[chosen], side="right") - 1
-        self.line = np.searchsorted(breaks, lines[chosen], side="right") - np.searchsorted(breaks, at[self.text], side="right")
         powers = base_powers(len(hashes) + 1)
         sums = prefix_hashes(hashes, powers)
+        before = np.append(0, ends)[np.searchsorted(lines, at)]  # words before each text
         starts, ends = ends[chosen] - counts[chosen], ends[chosen]
+        self.start, self.n = starts - before[self.text], ends - starts
         self.hash = mixed(span_hashes(sums, starts, ends, powers)).view(np.int64)
         every = np.arange(max(len(hashes) - SHINGLE_WORDS + 1, 0))
         self.shingles = mixed(span_hashes(sums, every, every + SHINGLE_WORDS, powers))
@@ -74,31 +82,83 @@ class Paragraphs:
 
 
 def _occurrences(rows: DataFrame, least_words: int) -> DataFrame:
-    """(id, doc, line, paragraph, keys) of every paragraph of rows (id, doc, text)."""
+    """(id, doc, start, n, paragraph, keys) of every paragraph of rows (id, doc, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = Paragraphs(batch.column("text"), least_words)
             who = pa.array(found.text)
             keys = pa.FixedSizeListArray.from_arrays(pa.array(found.band_keys().ravel()), BANDS).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(who), batch.column("doc").take(who), pa.array(found.line), pa.array(found.hash), keys],
-                ["id", "doc", "line", "paragraph", "keys"])
+                [batch.column("id").take(who), batch.column("doc").take(who), pa.array(found.start), pa.array(found.n), pa.array(found.hash), keys],
+                ["id", "doc", "start", "n", "paragraph", "keys"])
 
-    return rows.mapInArrow(run, "id long, doc long, line long, paragraph long, keys array<long>")
+    return rows.mapInArrow(run, "id long, doc long, start long, n long, paragraph long, keys array<long>")
 
 
-def _shingle_sets(rows: DataFrame, wanted: DataFrame, least_words: int) -> DataFrame:
-    """(paragraph, shingles) for the wanted paragraphs, read from the documents of their first occurrence."""
+def _filed_runs(rows: DataFrame, least_words: int) -> DataFrame:
+    """Runs of word strings, each with its gram and a hash of all its words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = Paragraphs(batch.column("text"), least_words)
+            hashes, counts = word_hashes(*utf8(batch.column("text")), WORD_BYTES)
+            found = string_runs(hashes, np.append(0, np.cumsum(counts)), least_words, min(GRAM_WORDS, least_words))
+            who = pa.array(found["text"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found["gram"]), pa.array(found["bytes"]), batch.column("id").take(who), batch.column("doc").take(who),
+                 pa.array(found["start"]), pa.array(found["n"])], ["gram", "words", "id", "doc", "start", "n"])
+
+    return rows.mapInArrow(run, "gram long, words long, id long, doc long, start long, n long")
+
+
+def _repeats(first: Column, least_words: int) -> Column:
+    """Whether a string is a copy of the ``first`` one; one that overlaps it is not."""
+    return ~((F.col("doc") == first["doc"]) & (F.col("start") - first["start"] < least_words))
+
+
+def shared_runs(rows: DataFrame, least_words: int) -> DataFrame:
+    """(id, doc, start, n, first, later): runs whose gram stands elsewhere too.
+
+    Those marked ``later`` equal the run at ``first``; the strings of the others have yet to be compared."""
+    gram = Window.partitionBy("gram")
+    equal = Window.partitionBy("gram", "words").orderBy("id", "doc", "start")
+    filed = (_filed_runs(rows, least_words)
+             .withColumns({"low": F.min("words").over(gram), "high": F.max("words").over(gram)})
+             .withColumn("first", F.first(F.struct("id", "doc", "start")).over(equal))
+             .withColumn("later", _repeats(F.col("first"), least_words)).where("later or low <> high"))
+    return cut_lineage(filed.select("id", "doc", "start", "n", "first", "later"))
+
+
+def _read_again(rows: DataFrame, paragraphs: DataFrame, runs: DataFrame, least_words: int) -> DataFrame:
+    """(name, shingles) of the wanted paragraphs (doc, start), and (name, id, doc, start) of each
+    string of the wanted runs (doc, start, n), from one more pass over their documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            texts = batch.column("text")
+            found = Paragraphs(texts, least_words)
             lines = [frozenset(x) for x in batch.column("lines").to_pylist()]
-            chosen = [i for i, (t, n) in enumerate(zip(found.text.tolist(), found.line.tolist())) if n in lines[t]]
+            chosen = [i for i, (t, n) in enumerate(zip(found.text.tolist(), found.start.tolist())) if n in lines[t]]
             sets = [np.unique(found.shingles[found.starts[i]:found.ends[i]]).tobytes() for i in chosen]
-            yield pa.RecordBatch.from_arrays([pa.array(found.hash[chosen]), pa.array(sets, pa.binary())], ["paragraph", "shingles"])
-
-    lines = wanted.groupBy("doc").agg(F.collect_list("line").alias("lines"))
-    return rows.join(lines, "doc").select("text", "lines").mapInArrow(run, "paragraph long, shingles binary")
+            none = pa.nulls(len(chosen), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(found.hash[chosen]), pa.array(sets, pa.binary()), none, none, none], names)
+
+            hashes, counts = word_hashes(*utf8(texts), WORD_BYTES)
+            powers = base_powers(len(hashes) + 1)
+            held = batch.column("runs")
+            text = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy())
+            start, n = (held.flatten().field(c).to_numpy() for c in ("start", "n"))
+            row = np.repeat(np.arange(len(n)), n)
+            start = start[row] + np.arange(len(row)) - (np.cumsum(n) - n)[row]
+            at = start + (np.cumsum(counts) - counts)[text[row]]
+            strings = mixed(span_hashes(prefix_hashes(hashes, powers), at, at + least_words, powers)).view(np.int64)
+            who = pa.array(text[row])
+            yield pa.RecordBatch.from_arrays([pa.array(strings), pa.nulls(len(row), pa.binary()), batch.column("id").take(who),
+                                              batch.column("doc").take(who), pa.array(start)], names)
+
+    names = ["name", "shingles", "id", "doc", "start"]
+    wanted = (paragraphs.select("doc", F.col("start").alias("line"), F.lit(None).cast("struct<start:long,n:long>").alias("run"))
+              .union(runs.select("doc", F.lit(None).cast("long"), F.struct("start", "n")))
+              .groupBy("doc").agg(F.collect_set("line").alias("lines"), F.collect_set("run").alias("runs")))
+    return cut_lineage(rows.join(wanted, "doc").select("id", "doc", "text", "lines", "runs")
+                       .mapInArrow(run, "name long, shingles binary, id long, doc long, start long"))
 
 
 def _linked(names: list[int], sets: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int]]:
@@ -123,10 +183,8 @@ def _linked(names: list[int], sets: list[np.ndarray], similarity: float) -> Iter
         classes = [c for c in classes if not any(c is n for n, _ in near)] + [joined[1:] + [i]]
 
 
-def paragraph_links(distinct: DataFrame, rows: DataFrame, similarity: float, least_words: int) -> DataFrame:
-    """(a, b): links that connect all similar paragraphs that share a band.
-
-    ``distinct`` has each paragraph once: (paragraph, doc, line, keys)."""
+def shared_buckets(distinct: DataFrame) -> DataFrame:
+    """(paragraph, bucket): the paragraphs (paragraph, keys) that share a band with others."""
     banded = distinct.select("paragraph", F.explode("keys").alias("key"))
     buckets = banded.groupBy("key").agg(F.count("*").alias("n"), F.min("paragraph").alias("low"),
                                         F.bit_xor("paragraph").alias("sum")).where("n > 1")
@@ -134,9 +192,11 @@ def paragraph_links(distinct: DataFrame, rows: DataFrame, similarity: float, lea
     blocks = F.ceil(F.col("n") / BLOCK)
     members = banded.join(once, "key").select(
         "paragraph", "key", F.pmod(F.xxhash64("paragraph"), blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
-    members = cut_lineage(members.select("paragraph", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
-    wanted = distinct.join(members.select("paragraph").distinct(), "paragraph", "left_semi")
-    sets = _shingle_sets(rows, wanted, least_words)
+    return cut_lineage(members.select("paragraph", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
+
+
+def paragraph_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): links that connect all similar paragraphs of a bucket, by their (paragraph, shingles)."""
     tasks = 1 + members.count() // TASK_ROWS
 
     def compare(group: pa.Table) -> pa.Table:
@@ -151,36 +211,80 @@ def paragraph_links(distinct: DataFrame, rows: DataFrame, similarity: float, lea
             .groupBy("task").applyInArrow(compare, "a long, b long"))
 
 
+def without_words(text: str, spans: list[tuple[int, int]]) -> tuple[str, int]:
+    """``text`` without the words from each start up to each end, and the number of gaps.
+
+    Of the white space around a gap, the side with more line breaks stays."""
+    data, merged = text.encode(), []
+    for low, high in sorted(spans):
+        if merged and low <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], high)
+        else:
+            merged.append([low, high])
+    words = [m.span() for m in WORD.finditer(data)]
+    kept, done = [], 0
+    for low, high in merged:
+        before = data[words[low - 1][1] if low else 0:words[low][0]]
+        resume = words[high][0] if high < len(words) else len(data)
+        after = data[words[high - 1][1]:resume]
+        space = before if not low else after if high == len(words) else max(before, after, key=lambda s: s.count(b"\n"))
+        kept += [data[done:words[low][0] - len(before)], space]
+        done = resume
+    return b"".join([*kept, data[done:]]).decode(), len(merged)
+
+
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    found = [(None, 0) if text is None else without_words(text, [(s["start"], s["end"]) for s in held])
+             for text, held in zip(texts.to_pylist(), spans.to_pylist())]
+    return pa.StructArray.from_arrays([pa.array([t for t, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["text", "n"])
+
+
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         similarity: float = SIMILARITY, least_words: int = LEAST_WORDS) -> DataFrame:
     """One row per row of ``docs``: ``row`` (its columns, whatever their names), ``text`` without
-    repeated paragraphs, ``n_paragraphs``, ``n_removed``, and ``kept_in``: the ids of the
-    documents that keep the first copy.
+    repeated passages, ``n_paragraphs`` (lines of ``least_words`` or more), ``n_removed`` (passages
+    cut out), and ``kept_in``: the ids of the documents that have the first copies.
 
-    The first occurrence is that in the smallest id, then line.  Repeated rows (same id and
+    The first occurrence is that in the smallest id, then place.  Repeated rows (same id and
     text) are one document and get the same result.  A null text stays null."""
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                       F.xxhash64(id_col, text_col).alias("doc"))
-    found = cut_lineage(_occurrences(rows.select("id", "doc", "text"), least_words))
-    place = F.struct("id", "doc", "line")
+    doc = F.xxhash64(id_col, text_col).alias("doc")
+    least_id = F.lit(-2 ** 63).cast("long")
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), least_id).alias("id"), doc, F.col(text_col).alias("text"))
+    found = cut_lineage(_occurrences(rows, least_words))
+    place = F.struct("id", "doc", "start")
     distinct = cut_lineage(found.groupBy("paragraph").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("keys").alias("keys")))
-    links = paragraph_links(distinct.select("paragraph", "first.doc", "first.line", "keys"), rows.select("doc", "text"), similarity, least_words)
-    roots = components(links).withColumnRenamed("node", "paragraph")
+    members = shared_buckets(distinct)
+    runs = shared_runs(rows, least_words)
+    wanted = distinct.join(members.select("paragraph").distinct(), "paragraph", "left_semi").select("first.doc", "first.start")
+    free_shuffles(docs.sparkSession)
+    again = _read_again(rows, wanted, runs.where("not later"), least_words)
+    free_shuffles(docs.sparkSession)
+
+    sets = again.where("shingles is not null").select(F.col("name").alias("paragraph"), "shingles")
+    roots = components(paragraph_links(members, sets, similarity)).withColumnRenamed("node", "paragraph")
     named = distinct.join(roots, "paragraph", "left").select("paragraph", "first", "n", F.coalesce("root", "paragraph").alias("root"))
     keepers = named.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n").alias("total")).where("total > 1")
     repeated = cut_lineage(named.join(keepers, "root").select("paragraph", "keeper"))
-    removed = (found.join(repeated, "paragraph").where(~place.eqNullSafe(F.col("keeper"))).groupBy("doc")
-               .agg(F.collect_set("line").alias("lines"), F.sort_array(F.collect_set("keeper.id")).alias("kept_in")))
-    counted = found.groupBy("doc").agg(F.countDistinct("line").alias("n_paragraphs"))
-    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lines", i.cast("long")))
-    return (rows.join(counted.join(removed, "doc", "left"), "doc", "left")
-            .select("row", F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n")).alias("text"),
-                    F.coalesce("n_paragraphs", F.lit(0)).alias("n_paragraphs"),
-                    F.greatest(F.size(F.coalesce("lines", F.array().cast("array<long>"))), F.lit(0)).cast("long").alias("n_removed"),
+    lines = found.join(repeated, "paragraph").where(place != F.col("keeper")).select("doc", "start", "n", "keeper.id")
+
+    strings = again.where("shingles is null").select("name", "id", "doc", "start")
+    firsts = cut_lineage(strings.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    copies = (strings.join(firsts, "name").where(_repeats(F.col("first"), least_words)).select("doc", "start", F.lit(1), "first.id")
+              .union(runs.where("later").select("doc", "start", "n", "first.id")))
+    spans = lines.union(copies.toDF("doc", "start", "n", "id").withColumn("n", F.col("n") + least_words - 1))
+    removed = spans.groupBy("doc").agg(F.collect_set(F.struct("start", (F.col("start") + F.col("n")).alias("end"))).alias("spans"),
+                                       F.sort_array(F.collect_set(F.nullif("id", least_id))).alias("kept_in"))
+    counted = found.groupBy("doc").agg(F.countDistinct("start").alias("n_paragraphs"))
+    text = F.col(f"row.`{text_col}`")
+    cut = F.arrow_udf(_cut, "text string, n long")(F.when(F.col("spans").isNotNull(), text), "spans")
+    return (docs.select(F.struct("*").alias("row"), doc).join(counted.join(removed, "doc", "full"), "doc", "left")
+            .withColumn("cut", cut)
+            .select("row", F.when(F.col("spans").isNull(), text).otherwise(F.col("cut.text")).alias("text"),
+                    F.coalesce("n_paragraphs", F.lit(0)).alias("n_paragraphs"), F.col("cut.n").alias("n_removed"),
                     F.coalesce("kept_in", F.array().cast("array<long>")).alias("kept_in")))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the paragraphs that an earlier one has already."""
+    """Every document without the passages that an earlier one has already."""
     found = repeated_paragraphs(scan_parquet(spark, table_path(folder, "documents")))
     return found.select("row.doc_id", "n_paragraphs", "n_removed", "kept_in", "text")

@@ -31,27 +31,27 @@ GROUP_RUNS = 5_000
 TASK_SUFFIXES, HELD_SUFFIXES = 400_000, 100_000
 
 
-def string_runs(data: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
-    """Runs of consecutive 100-byte strings with the same smallest gram.
+def string_runs(data: np.ndarray, at: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> dict[str, np.ndarray]:
+    """Runs of consecutive strings of ``length`` bytes, or other units, with the same smallest gram.
 
     Per run: its text, the first string's place in it, the number of strings, and hashes of
     the gram and of all the run's bytes.  Equal bytes make equal runs, but at a text's ends."""
     empty = np.empty(0, np.int64)
-    if len(data) < LENGTH:
+    if len(data) < length:
         return {"text": empty, "start": empty, "n": empty, "gram": empty, "bytes": empty}
     powers = base_powers(len(data) + 1)
     sums = prefix_hashes(data + np.uint8(1), powers)  # no byte of UTF-8 is 255
-    places = np.arange(len(data) - GRAM + 1)
-    grams = mixed(span_hashes(sums, places, places + GRAM, powers))
+    places = np.arange(len(data) - gram + 1)
+    grams = mixed(span_hashes(sums, places, places + gram, powers))
     least = grams & np.uint64(0xFFFFFFFF00000000) | places.astype(np.uint64)  # of equal hashes, the first
-    width, reach = LENGTH - GRAM + 1, 1
+    width, reach = length - gram + 1, 1
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
-    least = np.minimum(least[:len(data) - LENGTH + 1], least[width - reach:][:len(data) - LENGTH + 1])
+    least = np.minimum(least[:len(data) - length + 1], least[width - reach:][:len(data) - length + 1])
     anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     crossing = np.zeros(len(anchor) + 1, np.int64)  # strings that would reach into the next text
-    np.add.at(crossing, np.clip(np.maximum(at[1:-1] - LENGTH + 1, at[:-2]), 0, len(anchor)), 1)
+    np.add.at(crossing, np.clip(np.maximum(at[1:-1] - length + 1, at[:-2]), 0, len(anchor)), 1)
     np.add.at(crossing, np.clip(at[1:-1], 0, len(anchor)), -1)
     anchor[np.cumsum(crossing[:-1]) > 0] = -1
     first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
@@ -60,7 +60,7 @@ def string_runs(data: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
     first, n = first[whole], n[whole]
     text = np.searchsorted(at, first, side="right") - 1
     return {"text": text, "start": first - at[text], "n": n, "gram": grams[anchor[first]].view(np.int64),
-            "bytes": mixed(span_hashes(sums, first, first + n + LENGTH - 1, powers)).view(np.int64)}
+            "bytes": mixed(span_hashes(sums, first, first + n + length - 1, powers)).view(np.int64)}
 
 
 def _filed_runs(rows: DataFrame) -> DataFrame:

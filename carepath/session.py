@@ -7,6 +7,7 @@ folder the cluster names in ``spark.checkpoint.dir``.  Only a local session
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -79,3 +80,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` into the shared checkpoint folder (reliable, not local)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let go of the files of finished shuffles, once what needed them is checkpointed.
+
+    Spark deletes them when the driver's garbage collector finds that nothing refers to them,
+    and a driver with free memory may not collect before the job ends."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -203,6 +203,22 @@ def test_repeated_paragraphs(docs, texts):
     assert gone and Counter((r["row"].doc_id, r.text) for r in got) == Counter((i, left(i, t)) for i, t in texts)
 
 
+def test_repeated_passages_need_no_line_breaks(spark):
+    rng = np.random.default_rng(4)
+    words = lambda n: " ".join(map(str, rng.integers(0, 10 ** 9, n)))
+    inner, short_lines, tail = words(51), "\n".join(words(9) for _ in range(6)), words(25)
+    around = [words(90) for _ in range(12)]
+    rows = [(1, f"{around[0]} {inner} {around[1]}"), (2, f"{around[2]} {inner.title()} {tail} {around[3]}"),
+            (3, f"{around[4]}\n{short_lines}\n{around[5]}"), (4, f"{around[6]}\n{short_lines}\n{around[7]}"),
+            (5, f"{around[8]} {inner} {tail}\n{around[9]}"), (6, "so it goes " * 40), (7, f"{around[10]} {words(19)}")]
+    got = {r["row"].doc_id: r for r in paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].text == rows[i - 1][1] and not got[i].n_removed for i in (1, 3, 7))
+    assert got[2].text == f"{around[2]} {tail} {around[3]}" and got[2].kept_in == [1]
+    assert got[4].text == f"{around[6]}\n{around[7]}" and got[4].kept_in == [3]
+    assert got[5].text == f"{around[8]}\n{around[9]}" and got[5].kept_in == [1, 2] and got[5].n_removed == 1
+    assert 20 <= len(got[6].text.split()) < 30
+
+
 def test_paragraph_buckets_in_blocks(monkeypatch, docs):
     whole = Counter(str(r.asDict()) for r in paragraphs.repeated_paragraphs(docs).collect())
     monkeypatch.setattr(paragraphs, "BLOCK", 1)
