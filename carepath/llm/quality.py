@@ -16,9 +16,11 @@ SYMBOLS = r"[#*$%&|<>]+"
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: A share is out of line this many interquartile ranges above the median of its group.
-FENCE_RANGES = 12
-#: Where nearly all texts of a group are alike, their interquartile range counts as this much.
+#: Quantiles from which a group's limit is set.  Junk has high shares, so up to three quarters of it don't move them.
+LOW, USUAL = 0.05, 0.25
+#: A share is out of line this many times their distance above the usual one.
+FENCE_RANGES = 6
+#: Where nearly all texts of a group are alike, the distance counts as this much.
 LEAST_RANGE = 0.005
 #: Groups with fewer documents take the limits of their language, small languages those of all.
 LEAST_GROUP = 200
@@ -69,8 +71,8 @@ def _shares(text: Column) -> dict[str, Column]:
 
 
 def _limits(sketches: Column | str, name: str) -> Column:
-    low, middle, high = (F.kll_sketch_get_quantile_double(sketches, F.lit(q)) for q in (0.25, 0.5, 0.75))
-    return (middle + FENCE_RANGES * F.greatest(high - low, F.lit(LEAST_RANGE))).alias(name)
+    low, usual = (F.kll_sketch_get_quantile_double(sketches, F.lit(q)) for q in (LOW, USUAL))
+    return (usual + FENCE_RANGES * F.greatest(usual - low, F.lit(LEAST_RANGE))).alias(name)
 
 
 def adaptive_limits(texts: DataFrame) -> DataFrame:

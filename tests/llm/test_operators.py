@@ -110,6 +110,15 @@ def test_quality_counts_and_limits(spark, docs, texts):
     assert {r["row"].doc_id for r in quality.judged(table).where("not kept").collect()} == {900, 901}
 
 
+def test_quality_limits_hold_in_a_source_full_of_junk(spark):
+    rng = np.random.default_rng(6)
+    text = lambda: " ".join(map(str, rng.integers(10 ** 5, 10 ** 6, 60)))
+    # Made-up table debris: two of five texts have bars between their words.
+    rows = [(i, text().replace(" ", " | ") if i % 5 < 2 else text(), "xx", "a") for i in range(400)]
+    got = quality.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("kept").collect()
+    assert {r["row"].doc_id for r in got} == {i for i in range(400) if i % 5 >= 2}
+
+
 def test_url_rules(spark):
     rows = ["http://Example.COM/en/x?q#f", "https://www.example.com/en/", "http://a.example.com/de", "http://x.net/fr/1", "x.net/fr/",
             None, "", "http://com", "http://notexample.com/en/", "ftp://free-bets.example.org/", "a://b://example.com/en/", "http://x.net/frx"]
