@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing."""
+"""Near-duplicate documents by SimHash fingerprints and Hamming balls."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     Two values at most 2r bits apart have a common value within r bits of both.  So
     each fingerprint enters the table under every value of its small Hamming ball:
-    itself, and itself with up to r bits changed in its segments.  Those that meet
+    itself, and itself with up to r of its 64 bits changed.  Those that meet
     under one value are true neighbours, each is linked to the smallest of them, and
     the whole distance is verified.  No pair within a large group is formed: under
     one value there are never more fingerprints than the ball has members.
