@@ -30,8 +30,9 @@ ARTICLE = frozenset(["article", "main"])
 KEPT_NAMES = ARTICLE | {"html", "body"}
 #: Elements that end an open element of the same set when they begin.
 _CLOSES = [frozenset(["p"]), frozenset(["li"]), frozenset(["dt", "dd"]), frozenset(["tr"]), frozenset(["td", "th"]), frozenset(["option"])]
-SIBLING_SHARE = 0.2
 MOST_LINKS = 0.5
+#: Parts that are links or not together with the list, table or section that they belong to.
+ITEMS = frozenset("li dt dd tr td th h1 h2 h3 h4 h5 h6".split())
 LEVELS = 5
 
 
@@ -118,11 +119,13 @@ class PageTree(HTMLParser):
 
 
 def main_text(html: str) -> str:
-    """The blocks of the best container and its good siblings, one per line.
+    """The blocks of the article, one per line.
 
     Each block gives a point, one per comma and one per 100 characters to the element
     that holds it, half to the next one out, and less further out.  Points are discounted by
-    link density.  A best container inside an article element stands for the whole article."""
+    link density.  A best container inside an article element stands for the whole article.
+    Else the article is all that the outermost element around the best container holds, or the
+    whole body if nothing lies between the two, but for other elements that are mostly links."""
     page = PageTree()
     page.feed(html)
     page.close()
@@ -141,17 +144,18 @@ def main_text(html: str) -> str:
         node.parent.chars += node.chars
         node.parent.link_chars += node.link_chars
     best = max(page.nodes, key=Node.value)
-    outer, node = None, best
-    while node:
-        outer = node if node.tag in ARTICLE else outer
-        node = node.parent
-    kept = {outer or best}
-    if not outer:
-        kept |= {n for n in page.nodes if n.parent is best.parent and n.chars and n.link_chars < MOST_LINKS * n.chars
-                 and (n.value() >= SIBLING_SHARE * best.value() or n.tag in ("p", "h1", "h2", "h3", "blockquote"))}
-    inside = {}
+    around = [best]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    article = next((n for n in reversed(around) if n.tag in ARTICLE), None)
+    within = [n for n in around[1:] if n.tag not in ("", "html", "body")]
+    outer = article or (within[-1] if within else around[min(1, len(around) - 1)])
+    whole, inside = {article or best}, {}
     for node in page.nodes:
-        inside[node] = node in kept or inside.get(node.parent, False)
+        if node.parent in whole:
+            whole.add(node)
+        inside[node] = node is outer or node in whole or inside.get(node.parent, False) and (
+            node in around or node.tag in ITEMS or node.link_chars <= MOST_LINKS * node.chars)
     return "\n".join(text for node, text, _ in page.blocks if inside[node])
 
 

@@ -159,6 +159,14 @@ def test_main_text_leaves_page_furniture(spark):
     assert [r.text for r in html_text.extracted(table).orderBy("page_id").collect()][:3] == ["", "", "plain"]
 
 
+def test_main_text_keeps_short_parts_beside_the_best_container():
+    long = "<p>" + "Long, with commas, and words. " * 9 + "</p>"
+    parts = "<div>" + long * 3 + "</div><div><p>Short closing part.</p></div><h4>Sources</h4><ul><li>One</li><li><a href=/b>Two</a> b</li></ul>"
+    menu = "<div><a href=/>Home</a> <a href=/x>More</a></div>"
+    for page in (f"<div id=content>{menu}{parts}</div>", f"<body>{menu}{parts}</body>", f"<body><div><div>{parts}</div>{menu}</div></body>"):
+        assert html_text.main_text(page).split("\n")[3:] == ["Short closing part.", "Sources", "One", "Two b"]
+
+
 def test_languages_of_texts_not_learnt_from(spark):
     # Two invented languages with their own syllables.
     sounds = {"aa": "ka to mi re su", "bb": "zur blen och tief grau"}
