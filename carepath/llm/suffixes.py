@@ -25,7 +25,7 @@ LENGTH = 100
 GRAM = 24
 #: Leading bytes that are sorted word by word, before tries take over.
 SHALLOW = 32
-#: Differing runs under one gram that are sorted together; more are split by their strings.
+#: Differing runs under one gram that are sorted together; the strings of more are told apart by hashes.
 GROUP_RUNS = 5_000
 #: Suffixes that one task sorts, about, and that it holds at once, but for those of one gram.
 TASK_SUFFIXES, HELD_SUFFIXES = 400_000, 100_000
@@ -149,30 +149,48 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _differing_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The bytes of runs that share a gram but are not equal.  Where very many share it,
-    ``part`` splits them by their strings, so that equal strings still meet."""
+    """The bytes of runs that share a gram but are not equal."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             out: list[tuple] = []
             for key, doc, text, held in zip(*(batch.column(c).to_pylist() for c in ("id", "doc", "text", "runs"))):
                 data = text.encode()
-                for r in held:
-                    if r["parts"] == 1:
-                        out.append((r["gram"], 0, key, doc, r["start"], r["n"], data[r["start"]:r["start"] + r["n"] + LENGTH - 1]))
-                        continue
-                    for at in range(r["start"], r["start"] + r["n"]):
-                        string = data[at:at + LENGTH]
-                        out.append((r["gram"], xxh64_intdigest(string) % r["parts"], key, doc, at, 1, string))
+                out += [(r["gram"], key, doc, r["start"], r["n"], data[r["start"]:r["start"] + r["n"] + LENGTH - 1]) for r in held]
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in out], schema=schema)
 
-    schema = pa.schema([(n, pa.int64()) for n in ("gram", "part", "id", "doc", "start", "n")] + [("bytes", pa.binary())])
-    held = runs.groupBy("id", "doc").agg(F.collect_list(F.struct("gram", "start", "n", "parts")).alias("runs"))
-    return rows.join(held, ["id", "doc"]).mapInArrow(run, "gram long, part long, id long, doc long, start long, n long, bytes binary")
+    schema = pa.schema([(n, pa.int64()) for n in ("gram", "id", "doc", "start", "n")] + [("bytes", pa.binary())])
+    return _with_runs(rows, runs).mapInArrow(run, "gram long, id long, doc long, start long, n long, bytes binary")
+
+
+def _with_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    held = runs.groupBy("id", "doc").agg(F.collect_list(F.struct("gram", "start", "n")).alias("runs"))
+    return rows.join(held, ["id", "doc"])
+
+
+def _common_strings(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """(id, doc, start, n): the strings of runs that an earlier place has, for grams that very many runs share.
+
+    Equal strings are reduced to their first place before they are shuffled, and the others
+    are found by a join, so a string that stands in most texts is no single task's work."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            out: list[tuple] = []
+            for key, doc, text, held in zip(*(batch.column(c).to_pylist() for c in ("id", "doc", "text", "runs"))):
+                data = text.encode()
+                out += [(r["gram"], xxh64_intdigest(data[at:at + LENGTH]) - 2 ** 63, key, doc, at)
+                        for r in held for at in range(r["start"], r["start"] + r["n"])]
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in out], schema=schema)
+
+    schema = pa.schema([("gram", pa.int64()), ("string", pa.int64()), ("id", pa.int64()), ("doc", pa.int32()), ("start", pa.int64())])
+    strings = cut_lineage(_with_runs(rows, runs).mapInArrow(run, "gram long, string long, id long, doc int, start long"))
+    place = F.struct("id", "doc", "start")
+    firsts = cut_lineage(strings.groupBy("gram", "string").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"))
+    return strings.join(firsts, ["gram", "string"]).where(place != F.col("first")).select("id", "doc", "start", F.lit(1).cast("long").alias("n"))
 
 
 def _sorted_group(group: pa.Table) -> pa.Table:
     """Runs of strings (id, doc, start, n) that an earlier string of the group equals."""
-    names = ("gram", "part", "id", "doc", "start")
+    names = ("gram", "id", "doc", "start")
     group = group.sort_by([(c, "ascending") for c in names])
     keys = np.stack([group[c].to_numpy() for c in names])
     group = group.filter(pa.array(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))[:len(group)]))  # repeated rows count once
@@ -207,11 +225,14 @@ def repeated_strings(rows: DataFrame) -> DataFrame:
              .withColumn("later", F.expr("place & 1 = 1") | (F.first(own).over(equal) != own))
              .withColumns({"low": F.min("bytes").over(gram), "high": F.max("bytes").over(gram), "runs": F.count("*").over(gram)})
              .where("later or low <> high"))
-    filed = cut_lineage(filed.select("id", "doc", F.expr("place >> 8").alias("start"), F.expr("place >> 1 & 127").alias("n"), "later", "gram", F.ceil(F.col("runs") / GROUP_RUNS).alias("parts")))
-    differing = filed.where("not later")
+    filed = cut_lineage(filed.select("id", "doc", F.expr("place >> 8").alias("start"), F.expr("place >> 1 & 127").alias("n"), "later", "gram", (F.col("runs") > GROUP_RUNS).alias("common")))
+    differing = filed.where("not later and not common")
     tasks = 1 + (differing.agg(F.sum("n")).first()[0] or 0) // TASK_SUFFIXES
-    found = (_differing_runs(rows, differing).withColumn("task", F.pmod(F.xxhash64("gram", "part"), F.lit(tasks)))
+    found = (_differing_runs(rows, differing).withColumn("task", F.pmod(F.xxhash64("gram"), F.lit(tasks)))
              .groupBy("task").applyInArrow(_sorted_group, "id long, doc int, start long, n long"))
+    common = filed.where("not later and common")
+    if not common.isEmpty():
+        found = found.union(_common_strings(rows, common))
     return filed.where("later").select("id", "doc", "start", "n").union(found)
 
 

@@ -200,6 +200,23 @@ def test_suffixes_of_very_common_grams_are_split(spark, monkeypatch, docs):
     assert Counter(map(str, suffixes.without_repeated_strings(docs).drop("kept").collect())) == plain
 
 
+def test_a_very_common_string_is_not_gathered_in_one_group(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    words = lambda n: " ".join(map(str, rng.integers(0, 10 ** 9, n)))
+    passage, around = words(15), [(words(12), words(12)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, f"{a} {passage} {b}") for i, (a, b) in enumerate(around)], "doc_id long, text string")
+    monkeypatch.setattr(suffixes, "GROUP_RUNS", 20)
+
+    whole = suffixes._sorted_group
+
+    def bounded(group):
+        assert max(Counter(group["gram"].to_pylist()).values()) <= 20
+        return whole(group)
+    monkeypatch.setattr(suffixes, "_sorted_group", bounded)
+    got = {r.doc_id: bytes(r.kept).decode() for r in suffixes.without_repeated_strings(docs).collect()}
+    assert passage in got[0] and all(len(got[i]) <= len(a) + len(b) for i, (a, b) in enumerate(around) if i)
+
+
 def test_trie_finds_equal_strings():
     rng = np.random.default_rng(2)
     strings = [bytes(rng.integers(97, 99, 8).astype(np.uint8)) for _ in range(400)]
