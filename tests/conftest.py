@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,14 +5,6 @@ import pytest
 from carepath.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def scale_dir(sf: str) -> str:
-    return os.path.join(data_root(), f"sf{sf}")
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", shuffle_partitions=8, driver_memory="8g")

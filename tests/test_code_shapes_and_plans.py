@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from carepath.functions.text import code_shape
 from carepath.operators.balance import planned_sizes
 from carepath.plans import etl, evaluation, samples
-from conftest import scale_dir
+from folders import scale_dir
 
 
 def test_code_shapes(spark):

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from carepath.plans import evaluation, evaluation_sql, samples
-from conftest import scale_dir
+from folders import scale_dir
 from test_timeline import _same
 
 CASES = [

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from carepath.plans import datasets, etl, samples, samples_sql, timeline_sql
-from conftest import data_root, scale_dir
+from folders import data_root, scale_dir
 from test_timeline import _same
 
 TABLES = ["episode_rows", "code_tree", "history_samples", "tuning_trials"]

@@ -11,7 +11,7 @@ from carepath.operators import balance as B
 from carepath.operators.neighbours import knn_within
 from carepath.plans import samples as P
 from carepath.sources.tables import HISTORY_SAMPLES, TUNING_TRIALS
-from conftest import scale_dir
+from folders import scale_dir
 
 
 def _windows(sizes, seed=1):

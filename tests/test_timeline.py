@@ -16,7 +16,7 @@ from carepath.operators.codes import MISSING_DIAGNOSIS, code_dimension
 from carepath.operators.timeline import build_timeline, number_within
 from carepath.plans import etl, timeline_sql
 from carepath.sources.tables import CODE_TREE, EPISODE_ROWS, read_table
-from conftest import data_root, scale_dir
+from folders import data_root, scale_dir
 
 
 def _duck(folder: str) -> duckdb.DuckDBPyConnection:
