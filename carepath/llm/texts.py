@@ -74,19 +74,31 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and the number of words of each text.
-
-    ``word_bytes`` maps each byte to the one it counts as, or to 0 between words."""
-    letters = word_bytes[data]
-    inside = np.zeros(len(data) + 2, bool)
+def word_spans(letters: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes and ends of all words, in order: runs of ``letters`` above 0.  No word crosses an offset of ``at``."""
+    inside = np.zeros(len(letters) + 2, bool)
     inside[1:-1] = letters > 0
     first = inside[1:-1] & ~inside[:-2]
     last = inside[1:-1] & ~inside[2:]
     filled = np.diff(at) > 0
     for edge, places in ((first, at[:-1][filled]), (last, at[1:][filled] - 1)):
         edge[places] = inside[places + 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and the number of words of each text.
+
+    ``word_bytes`` maps each byte to the one it counts as, or to 0 between words."""
+    letters = word_bytes[data]
+    starts, ends = word_spans(letters, at)
     powers = base_powers(len(data) + 1)
     hashes = span_hashes(prefix_hashes(letters, powers), starts, ends, powers)
     return mixed(hashes), np.diff(np.searchsorted(starts, at))
+
+
+def take_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The UTF-8 bytes of each span as a string."""
+    offsets = np.append(0, np.cumsum(ends - starts))
+    held = data[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(held)).cast(pa.string())
