@@ -25,9 +25,9 @@ TOP_TERMS = 10
 #: Shares of a source's words are whole numbers of this unit.
 UNIT = 1_000_000_000
 #: Text whose words are sorted together.
-SORTED_BYTES = 16 << 20
+SORTED_BYTES = 8 << 20
 #: Sources of a block, and (source, term) cells that one task compares at once.
-BLOCK_SOURCES, BLOCK_CELLS = 128, 1 << 21
+BLOCK_SOURCES, BLOCK_CELLS = 128, 1 << 18
 
 # Terms are runs of letters: A-Z, which count as a-z, a-z, and everything beyond ASCII.
 TERM_BYTES = np.arange(256, dtype=np.uint8)
