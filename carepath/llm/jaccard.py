@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepath.llm.bits import bit_filter, holds
 from carepath.llm.components import components
 from carepath.llm.texts import base_powers, mixed, prefix_hashes, slices, span_hashes, utf8, word_hashes
+from carepath.operators.dims import bounded_broadcast
 from carepath.session import cut_lineage
 from carepath.sources.tables import scan_parquet, table_path
 
@@ -92,8 +94,8 @@ def rarities(rows: DataFrame, shingle_words: int) -> np.ndarray:
     return levels
 
 
-def prefixes(rows: DataFrame, levels: np.ndarray, shingle_words: int, percent: int) -> DataFrame:
-    """The rarest shingles of each set, as many as two similar sets must share one of.
+def prefixes(rows: DataFrame, levels: np.ndarray, shingle_words: int, percent: int, only: np.ndarray | None = None) -> DataFrame:
+    """The rarest shingles of each set, as many as two similar sets must share one of; of these, those in the filter ``only``.
 
     (key, n, token, at, rest): the set, its size, the shingle and its place in the order, and how many of
     the later shingles fall in each of eight ranges of hashes, modulo 256, in a byte each."""
@@ -107,6 +109,8 @@ def prefixes(rows: DataFrame, levels: np.ndarray, shingle_words: int, percent: i
             ends = np.cumsum(n)
             at = np.arange(len(text)) - (ends - n)[text]
             chosen = np.flatnonzero(100 * (n[text] - at) >= percent * n[text])
+            if only is not None:
+                chosen = chosen[holds(only, shingles[chosen].view(np.int64))]
             who = text[chosen]
             # Bytes are summed apart, so that none carries over into the next.
             rest = np.zeros(len(chosen), np.uint64)
@@ -150,18 +154,20 @@ def _verified(rows: DataFrame, sets: DataFrame, pairs: DataFrame, shingle_words:
 
     named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     wanted = sets.join(named, "key", "left_semi").select(F.col("first").alias("id")).distinct()
-    held = (rows.join(wanted, "id", "left_semi").mapInArrow(run, "key long, shingles array<long>")
+    held = (rows.join(bounded_broadcast(wanted), "id", "left_semi").mapInArrow(run, "key long, shingles array<long>")
             .groupBy("key").agg(F.first("shingles").alias("shingles")))
     both = F.size(F.array_intersect("x", "y"))
+    held = held.hint("merge")  # sets are large, however few they are
     return (pairs.join(held.toDF("a", "x"), "a").join(held.toDF("b", "y"), "b")
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 
 
 def similar_sets(rows: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(node, root): sets (key, first) of rows (id, text) that similar ones connect, by the smallest of them."""
-    found = prefixes(rows, rarities(rows, shingle_words), shingle_words, percent)
-    shared = found.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("token")
-    places = cut_lineage(found.join(shared, "token").select("key", "n", "token", "at", "rest").distinct())
+    levels = rarities(rows, shingle_words)
+    shared = (prefixes(rows, levels, shingle_words, percent)
+              .groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("token"))
+    places = cut_lineage(prefixes(rows, levels, shingle_words, percent, bit_filter(shared)).distinct())
 
     # The set with the fewest rarer shingles of its own is the likeliest to resemble all others.
     centre = F.min(F.struct("at", "key", "n", "rest")).alias("centre")
