@@ -5,9 +5,8 @@ words that follow it, padded with nulls at the end of its piece of text.  A phra
 length is a prefix of such windows, so ROLLUP over the columns sums them to the counts of
 all phrases, all words and all languages at once.
 
-Most windows of a corpus are unique, and none that holds a rare pair of words can be part of a
-frequent phrase.  Hashed counts of words and pairs are taken first, and a window ends before the
-first rare one.
+Most windows of a corpus are unique, and none that holds a rare word, pair or triple can be part of a
+frequent phrase.  Hashed counts of these are taken first, and a window ends before the first rare one.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from carepath.llm.bits import bit_filter, holds
 from carepath.llm.texts import base_powers, mixed, prefix_hashes, slices, span_hashes, take_spans, utf8, word_spans
 from carepath.session import cut_lineage
 from carepath.sources.tables import scan_parquet, table_path
@@ -31,10 +31,8 @@ TOP_PHRASES = 2000
 #: A phrase gives way to a longer one with this percentage of its occurrences.
 COVERED_PERCENT = 100
 UNKNOWN_LANGUAGE = "und"
-#: Words and pairs are counted by so many bits of a hash; those that are frequent set a bit of a filter of bounded size.
-CELL_BITS, FILTER_BITS = 40, 26
-#: Text whose equal windows are added up before they are shuffled.
-COUNTED_BYTES = 8 << 20
+#: Words, pairs and triples are counted by so many bits of a hash.
+CELL_BITS = 40
 
 # Pieces end at punctuation and line breaks, words at blanks and tabs; A-Z count as a-z.  NUL is a letter like
 # others, and stands as 255, which UTF-8 never uses, because 0 means "between words".
@@ -63,57 +61,56 @@ class Words:
         hashes = span_hashes(prefix_hashes(self.letters, powers), self.starts, self.ends, powers)
         self.hashes = mixed(hashes ^ seeds[self.text])
 
-    def cells(self) -> tuple[np.ndarray, np.ndarray]:
-        """The counting cells of each word and of each pair of a word and the next."""
-        pairs = mixed(self.hashes[:-1] * np.uint64(3) + self.hashes[1:])
-        return tuple((x >> np.uint64(64 - CELL_BITS)).astype(np.int64) for x in (self.hashes, pairs))
+    def cells(self, size: int) -> np.ndarray:
+        """The counting cell of the ``size`` words from each place on; at the end the words begin anew."""
+        return (mixed(sum(np.roll(self.hashes, -i) * np.uint64(2 * i + size) for i in range(size))) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
+    def lengths(self, longest: int, held: np.ndarray | None, sizes: int = 3) -> np.ndarray:
+        """How many words from each place on belong to one piece, up to ``longest``, and hold no rare word, pair or triple.
 
-def frequent_cells(rows: DataFrame, least_count: int) -> np.ndarray:
-    """A bit filter that holds all words and pairs of rows (lang, text) with ``least_count`` occurrences, and few others.
+        Rare is what isn't in the filter ``held``, for up to ``sizes`` words."""
+        known = [holds(held, self.cells(size + 1)) if held is not None and size < sizes else np.ones(len(self.hashes), bool) for size in range(3)]
+        more = known[0]
+        length = more.astype(np.int64)
+        for last in range(1, longest):
+            # The word at ``last`` must follow the one before, and so must the pair and the triple that end there.
+            more = more & np.roll(self.follows & known[1], 1 - last) & np.roll(known[0], -last)
+            if last > 1:
+                more = more & np.roll(known[2], 2 - last)
+            length += more
+        return length
 
-    Its size is fixed.  When very many are frequent it lets more of the rare ones through, which costs
-    time but changes no result."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=COUNTED_BYTES):
-            words = Words(batch)
-            own, pairs = words.cells()
-            cells, n = np.unique(np.concatenate([own, pairs[words.follows[:-1]]]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
-    counts = rows.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    place = F.expr(f"cell & {(1 << FILTER_BITS) - 1}")
-    found = (counts.select((place / 64).cast("long").alias("at"), F.expr("shiftleft(1L, cast(cell & 63 as int))").alias("bit"))
-             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
-    held = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    held[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return held
+def frequent_units(rows: DataFrame, least_count: int) -> np.ndarray:
+    """A bit filter of the words, pairs and triples of rows (lang, text) with ``least_count`` occurrences."""
+    def count(sizes: list[int], held: np.ndarray | None) -> np.ndarray:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches):
+                words = Words(batch)
+                length = words.lengths(sizes[-1], held, sizes[-1] - 1)
+                cells, n = np.unique(np.concatenate([words.cells(size)[length >= size] for size in sizes]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
 
+        counts = rows.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+        return bit_filter(counts.select("cell"))
 
-def _holds(held: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    return (held[(cells & (1 << FILTER_BITS) - 1) >> 6] >> (cells & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
+    held = count([1, 2], None)
+    return held | count([3], held)
 
 
 def longest_windows(rows: DataFrame, held: np.ndarray, longest: int) -> DataFrame:
     """(lang, w1, w2, ..., n): how often each padded window occurs in rows (lang, text).
 
     Every word leads one window.  Its columns are null from the end of the piece on, or from
-    where a word or pair is not in the filter ``held``."""
+    where a word, pair or triple is not in the filter ``held``."""
     columns = [f"w{i + 1}" for i in range(longest)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, limit=COUNTED_BYTES):
+        for batch in slices(batches):
             words = Words(batch)
-            own, pairs = words.cells()
-            known = _holds(held, own)
-            goes_on = words.follows.copy()
-            goes_on[:-1] &= _holds(held, pairs) & known[1:]
-            length, more = known.astype(np.int64), known
-            for i in range(longest - 1):
-                more = more & np.append(goes_on[i:], np.zeros(min(i, len(more)), bool))[:len(more)]
-                length = length + more
-            powers = base_powers(len(own) + 1)
-            places = np.arange(len(own))
+            length = words.lengths(longest, held)
+            powers = base_powers(len(length) + 1)
+            places = np.arange(len(length))
             windows = mixed(span_hashes(prefix_hashes(words.hashes, powers), places, places + length, powers))
             lang = batch.column("lang").dictionary_encode()
             windows = np.where(length > 0, windows, lang.indices.to_numpy()[words.text].astype(np.uint64))
@@ -121,7 +118,7 @@ def longest_windows(rows: DataFrame, held: np.ndarray, longest: int) -> DataFram
             texts, letters = [], np.where(words.letters == 255, 0, words.letters).astype(np.uint8)
             for i in range(longest):
                 held_here = length[first] > i
-                at = np.where(held_here, np.minimum(first + i, len(own) - 1), 0)
+                at = np.where(held_here, np.minimum(first + i, len(length) - 1), 0)
                 texts.append(pc.if_else(pa.array(held_here), take_spans(letters, words.starts[at], np.where(held_here, words.ends[at], words.starts[at])), None)
                              if len(first) else pa.nulls(0, pa.string()))
             yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(words.text[first])), *texts, pa.array(n)], ["lang", *columns, "n"])
@@ -158,7 +155,7 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     A null language is ``und``, a null text empty.  Repeated rows count each time.  An empty
     table, and a language without frequent phrases, give no rows."""
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
-    counts = cut_lineage(phrase_counts(longest_windows(rows, frequent_cells(rows, least_count), longest), longest)
+    counts = cut_lineage(phrase_counts(longest_windows(rows, frequent_units(rows, least_count), longest), longest)
                          .where((F.col("n") >= least_count) | (F.size("words") == 0)))
     totals = counts.where(F.size("words") == 0).select("lang", F.col("n").alias("all"))
     phrase = F.array_join("words", " ")
