@@ -22,7 +22,7 @@ WITH people AS (
   FROM episode_rows),
 scored AS (
   SELECT model, a.attribute, value, label, score
-  FROM (SELECT * FROM binary_scores WHERE score IS NOT NULL AND NOT isnan(score))
+  FROM (SELECT * FROM binary_scores WHERE score IS NOT NULL AND lower(score::VARCHAR) <> 'nan')
   CROSS JOIN (SELECT unnest(['sex', 'age_band', 'care', 'urgency']) AS attribute) a
   LEFT JOIN people ON row_key = key AND people.attribute = a.attribute),
 ranked AS (
