@@ -105,13 +105,15 @@ def fit_filters(labelled: DataFrame, text_col: str = "text", lang_col: str = "la
                 train_texts: int = TRAIN_TEXTS, model_grams: int = MODEL_GRAMS) -> LanguageFilters:
     """Learn the filters from a sample of about ``train_texts`` texts per language, drawn by their hash.
 
-    Rows without text or language are left out.  The model has at most ``model_grams``
+    Rows without text or language are left out; without any others, no language is learnt.  The model has at most ``model_grams``
     n-grams, whatever the size of the table; nothing else reaches the driver."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    if not 0 < len(languages) <= MAX_LANGUAGES:
-        raise ValueError(f"1 to {MAX_LANGUAGES} labelled languages are needed, not {len(languages)}")
+    if len(languages) > MAX_LANGUAGES:
+        raise ValueError(f"at most {MAX_LANGUAGES} languages can be learnt, not {len(languages)}")
+    if not languages:
+        return LanguageFilters([], np.zeros(1 << POSITION_BITS, np.uint64))
     part = F.create_map(*(F.lit(x) for lang in languages for x in (lang, int(1e6 * min(1, train_texts / sizes[lang])))))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part[F.col("lang")])
 
@@ -140,14 +142,14 @@ def identified(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id"
 
     The language that knows the largest share of the n-grams wins, of equals the first by
     name.  ``score`` is its part of all languages' shares, 0 if none knows any.  A null text or one
-    without letters is ``und`` with score 0."""
+    without letters is ``und`` with score 0, and so is every text if no language was learnt."""
     sent = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*sent.value.languages, UNKNOWN], object)
         for batch in slices(batches):
             found, counts, has_letter = grams(batch.column("text"))
-            shares = sent.value.shares(found, counts) * has_letter[:, None]
+            shares = np.pad(sent.value.shares(found, counts) * has_letter[:, None], ((0, 0), (0, 1)))
             best = np.where(has_letter, shares.argmax(axis=1), len(names) - 1)
             score = shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1e-12)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names[best], pa.string()), pa.array(score)], ["id", "lang_pred", "score"])

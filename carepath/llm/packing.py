@@ -14,6 +14,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from carepath.llm.texts import slices
 from carepath.session import cut_lineage
@@ -44,6 +45,21 @@ def byte_level_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The ids of ``text`` by the tokenizer file.
+
+    The fast encoder gives up on runs of about a million blanks; such a text goes through the tokenizer itself."""
+    try:
+        return byte_level_bpe(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def cuts(n_tokens: int, window: int = SEQUENCE_TOKENS, least: int = LEAST_PIECE) -> list[int]:
     """Where a document's pieces begin: full windows, then always half of what is left.
 
@@ -61,11 +77,10 @@ def pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     A document is its text's token ids and the end-of-document id; a null or empty
     text is that id alone."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_level_bpe(tokenizer)
         for batch in slices(batches):
             rows: list[tuple] = []
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(token_ids(text or "", tokenizer), END_OF_DOCUMENT).astype("<u4")
                 at = [*cuts(len(ids), window), len(ids)]
                 rows += [(key, a, b - a, zlib.crc32(ids[a:b].tobytes()), len(ids)) for a, b in zip(at, at[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
