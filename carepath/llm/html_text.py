@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,6 +26,9 @@ DROPPED_NAMES = frozenset(
     "breadcrumbs sidebar complementary footer contentinfo cookie cookies consent notice alert popup modal dialog newsletter "
     "subscribe subscription login signup share sharing social comment comments disqus replies related recommended "
     "search pagination pager toolbar masthead".split())
+#: Last words of a name that say nothing of what it holds: "share-box" holds what "share" does, "share-price" doesn't.
+HOLDERS = frozenset("area bar block box btn button buttons container content inner item items label link links list outer panel region "
+                    "row section slot text unit widget wrap wrapper".split())
 #: Elements that hold the article by their meaning; names in their attributes don't drop them.
 ARTICLE = frozenset(["article", "main"])
 KEPT_NAMES = ARTICLE | {"html", "body"}
@@ -37,10 +41,11 @@ LEVELS = 5
 
 
 class Node:
-    __slots__ = ("tag", "parent", "dropped", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "dropped", "inside", "score", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.inside = tag in ARTICLE or parent is not None and parent.inside  # an article element
         self.score = self.chars = self.link_chars = 0
 
     def value(self) -> float:
@@ -48,12 +53,23 @@ class Node:
         return self.score * (1 - self.link_chars / self.chars) if self.chars else 0
 
 
+def _marks_furniture(names: str, inside_article: bool) -> bool:
+    """Whether a class, id or role names something beside the article.  Within an article, a name goes by its last telling word."""
+    for name in names.split() if inside_article else [names]:
+        words = [w for w in re.split("[^a-z]+", name) if w]
+        while inside_article and len(words) > 1 and words[-1] in HOLDERS:
+            words.pop()
+        if not DROPPED_NAMES.isdisjoint(words[-1:] if inside_article else words):
+            return True
+    return False
+
+
 def _is_dropped(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
     if tag in DROPPED or tag == "header" and not inside_article:
         return True
     for key, value in attrs if tag not in KEPT_NAMES else ():
         value = (value or "").lower()
-        if key in ("class", "id", "role") and not DROPPED_NAMES.isdisjoint(re.split("[^a-z]+", value)):
+        if key in ("class", "id", "role") and _marks_furniture(value, inside_article):
             return True
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and re.search(r"display\s*:\s*none", value):
             return True
@@ -66,7 +82,7 @@ class PageTree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.here = Node("", None, False)
-        self.nodes, self.blocks = [self.here], []
+        self.nodes, self.blocks, self.open = [self.here], [], Counter()
         self.pieces: list[str] = []
         self.linked, self.link_chars, self.hidden = False, 0, []
 
@@ -77,12 +93,18 @@ class PageTree(HTMLParser):
                 self.blocks.append((self.here, text, min(self.link_chars, len(text))))
             self.pieces, self.link_chars = [], 0
 
+    def leave(self, node: Node) -> None:
+        """Close ``node`` and all that is open within it."""
+        while self.here is not node.parent:
+            self.open[self.here.tag] -= 1
+            self.here = self.here.parent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             self.linked = tag == "a" or self.linked
             if tag == "br":
                 self.pieces.append(" ")
-            elif tag not in VOID and (self.hidden or attrs and _is_dropped(tag, attrs, True)):
+            elif tag not in VOID and (self.hidden or attrs and _is_dropped(tag, attrs, self.here.inside)):
                 self.hidden.append(tag)
             return
         self.end_block()
@@ -90,13 +112,13 @@ class PageTree(HTMLParser):
             return
         self.hidden = []
         if self.here.tag == "p":
-            self.here = self.here.parent
+            self.leave(self.here)
         for group in _CLOSES[1:]:
             if tag in group and self.here.tag in group:
-                self.here = self.here.parent
-        inside = self.here.tag in ARTICLE or self.here.tag == "section"
-        self.here = Node(tag, self.here, self.here.dropped or _is_dropped(tag, attrs, inside))
+                self.leave(self.here)
+        self.here = Node(tag, self.here, self.here.dropped or _is_dropped(tag, attrs, self.here.inside or tag == "header" and self.here.tag == "section"))
         self.nodes.append(self.here)
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -104,12 +126,13 @@ class PageTree(HTMLParser):
             if self.hidden and tag == self.hidden[-1]:
                 self.hidden.pop()
             return
-        node = self.here
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
+        if self.open[tag]:
             self.end_block()
-            self.here, self.hidden, self.linked = node.parent, [], False
+            node = self.here
+            while node.tag != tag:
+                node = node.parent
+            self.leave(node)
+            self.hidden, self.linked = [], False
 
     def handle_data(self, data: str) -> None:
         if not self.hidden:
@@ -123,7 +146,8 @@ def main_text(html: str) -> str:
 
     Each block gives a point, one per comma and one per 100 characters to the element
     that holds it, half to the next one out, and less further out.  Points are discounted by
-    link density.  A best container inside an article element stands for the whole article.
+    link density.  A best container inside an article element stands for the whole article, and for the
+    article elements beside it that aren't mostly links.
     Else the article is all that the outermost element around the best container holds, or the
     whole body if nothing lies between the two, but for other elements that are mostly links."""
     page = PageTree()
@@ -150,7 +174,8 @@ def main_text(html: str) -> str:
     article = next((n for n in reversed(around) if n.tag in ARTICLE), None)
     within = [n for n in around[1:] if n.tag not in ("", "html", "body")]
     outer = article or (within[-1] if within else around[min(1, len(around) - 1)])
-    whole, inside = {article or best}, {}
+    beside = (n for n in page.nodes if article and n.tag == article.tag and n.parent is article.parent and n.link_chars <= MOST_LINKS * n.chars)
+    whole, inside = {article or best, *beside}, {}
     for node in page.nodes:
         if node.parent in whole:
             whole.add(node)
