@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from carepath.llm.texts import base_powers, mixed, prefix_hashes, slices, span_hashes, utf8
+from carepath.llm.bits import bit_filter, holds
+from carepath.llm.texts import base_powers, mixed, prefix_hashes, slices, span_bytes, span_hashes, utf8
 from carepath.session import cut_lineage
 from carepath.sources.tables import scan_parquet, table_path
 
@@ -148,44 +148,57 @@ def repeated_suffixes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _differing_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The bytes of runs that share a gram but are not equal."""
+#: What a run is called in a bit filter: a number that tells equal runs of different documents apart.
+RUN_NAME = "bytes ^ id ^ shiftleft(place >> 8, 10)"
+
+
+def _named_runs(batch: pa.RecordBatch, held: np.ndarray) -> dict[str, np.ndarray]:
+    """The runs of the batch's texts that are in the filter ``held``."""
+    found = string_runs(*utf8(batch.column("text")))
+    chosen = holds(held, found["bytes"] ^ batch.column("id").to_numpy()[found["text"]] ^ found["start"] << 10)
+    return {name: values[chosen] for name, values in found.items()}
+
+
+def _differing_runs(rows: DataFrame, held: np.ndarray) -> DataFrame:
+    """The bytes of runs that share a gram but are not equal, from one more pass over the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            out: list[tuple] = []
-            for key, doc, text, held in zip(*(batch.column(c).to_pylist() for c in ("id", "doc", "text", "runs"))):
-                data = text.encode()
-                out += [(r["gram"], key, doc, r["start"], r["n"], data[r["start"]:r["start"] + r["n"] + LENGTH - 1]) for r in held]
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in out], schema=schema)
+            found, (data, at) = _named_runs(batch, held), utf8(batch.column("text"))
+            begin, who = at[found["text"]] + found["start"], pa.array(found["text"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found["gram"]), batch.column("id").take(who), batch.column("doc").take(who), pa.array(found["start"]), pa.array(found["n"]),
+                 span_bytes(data, begin, begin + found["n"] + LENGTH - 1).cast(pa.binary())], ["gram", "id", "doc", "start", "n", "bytes"])
 
-    schema = pa.schema([(n, pa.int64()) for n in ("gram", "id", "doc", "start", "n")] + [("bytes", pa.binary())])
-    return _with_runs(rows, runs).mapInArrow(run, "gram long, id long, doc long, start long, n long, bytes binary")
+    return rows.mapInArrow(run, "gram long, id long, doc int, start long, n long, bytes binary")
 
 
-def _with_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    held = runs.groupBy("id", "doc").agg(F.collect_list(F.struct("gram", "start", "n")).alias("runs"))
-    return rows.join(held, ["id", "doc"])
+def _single_strings(rows: DataFrame, held: np.ndarray, only: np.ndarray | None = None) -> DataFrame:
+    """(string, id, doc, start): hashes of the strings of the runs in ``held``; of these, those in ``only``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found, (data, at) = _named_runs(batch, held), utf8(batch.column("text"))
+            row = np.repeat(np.arange(len(found["n"])), found["n"])
+            start = found["start"][row] + np.arange(len(row)) - (np.cumsum(found["n"]) - found["n"])[row]
+            begin, powers = at[found["text"][row]] + start, base_powers(len(data) + 1)
+            strings = mixed(span_hashes(prefix_hashes(data + np.uint8(1), powers), begin, begin + LENGTH, powers)).view(np.int64)
+            chosen = np.flatnonzero(holds(only, strings)) if only is not None else np.arange(len(strings))
+            who = pa.array(found["text"][row[chosen]])
+            yield pa.RecordBatch.from_arrays([pa.array(strings[chosen]), batch.column("id").take(who), batch.column("doc").take(who), pa.array(start[chosen])],
+                                             ["string", "id", "doc", "start"])
+
+    return rows.mapInArrow(run, "string long, id long, doc int, start long")
 
 
-def _common_strings(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def _common_strings(rows: DataFrame, held: np.ndarray) -> DataFrame:
     """(id, doc, start, n): the strings of runs that an earlier place has, for grams that very many runs share.
 
     Equal strings are reduced to their first place before they are shuffled, and the others
     are found by a join, so a string that stands in most texts is no single task's work."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            out: list[tuple] = []
-            for key, doc, text, held in zip(*(batch.column(c).to_pylist() for c in ("id", "doc", "text", "runs"))):
-                data = text.encode()
-                out += [(r["gram"], xxh64_intdigest(data[at:at + LENGTH]) - 2 ** 63, key, doc, at)
-                        for r in held for at in range(r["start"], r["start"] + r["n"])]
-            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, x)) for x in out], schema=schema)
-
-    schema = pa.schema([("gram", pa.int64()), ("string", pa.int64()), ("id", pa.int64()), ("doc", pa.int32()), ("start", pa.int64())])
-    strings = cut_lineage(_with_runs(rows, runs).mapInArrow(run, "gram long, string long, id long, doc int, start long"))
     place = F.struct("id", "doc", "start")
-    firsts = cut_lineage(strings.groupBy("gram", "string").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"))
-    return strings.join(firsts, ["gram", "string"]).where(place != F.col("first")).select("id", "doc", "start", F.lit(1).cast("long").alias("n"))
+    firsts = cut_lineage(_single_strings(rows, held).groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                         .where("first <> last").select("string", "first"))
+    repeated = _single_strings(rows, held, bit_filter(firsts.select("string")))
+    return repeated.join(firsts, "string").where(place != F.col("first")).select("id", "doc", "start", F.lit(1).cast("long").alias("n"))
 
 
 def _sorted_group(group: pa.Table) -> pa.Table:
@@ -225,14 +238,15 @@ def repeated_strings(rows: DataFrame) -> DataFrame:
              .withColumn("later", F.expr("place & 1 = 1") | (F.first(own).over(equal) != own))
              .withColumns({"low": F.min("bytes").over(gram), "high": F.max("bytes").over(gram), "runs": F.count("*").over(gram)})
              .where("later or low <> high"))
-    filed = cut_lineage(filed.select("id", "doc", F.expr("place >> 8").alias("start"), F.expr("place >> 1 & 127").alias("n"), "later", "gram", (F.col("runs") > GROUP_RUNS).alias("common")))
+    filed = cut_lineage(filed.select("id", "doc", F.expr("place >> 8").alias("start"), F.expr("place >> 1 & 127").alias("n"), "later",
+                                     F.expr(RUN_NAME).alias("name"), (F.col("runs") > GROUP_RUNS).alias("common")))
     differing = filed.where("not later and not common")
     tasks = 1 + (differing.agg(F.sum("n")).first()[0] or 0) // TASK_SUFFIXES
-    found = (_differing_runs(rows, differing).withColumn("task", F.pmod(F.xxhash64("gram"), F.lit(tasks)))
+    found = (_differing_runs(rows, bit_filter(differing.select("name"))).withColumn("task", F.pmod(F.xxhash64("gram"), F.lit(tasks)))
              .groupBy("task").applyInArrow(_sorted_group, "id long, doc int, start long, n long"))
-    common = filed.where("not later and common")
+    common = filed.where("not later and common").select("name")
     if not common.isEmpty():
-        found = found.union(_common_strings(rows, common))
+        found = found.union(_common_strings(rows, bit_filter(common)))
     return filed.where("later").select("id", "doc", "start", "n").union(found)
 
 

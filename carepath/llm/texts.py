@@ -97,8 +97,13 @@ def word_hashes(data: np.ndarray, at: np.ndarray, word_bytes: np.ndarray) -> tup
     return mixed(hashes), np.diff(np.searchsorted(starts, at))
 
 
-def take_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The UTF-8 bytes of each span as a string."""
+def span_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of each span."""
     offsets = np.append(0, np.cumsum(ends - starts))
     held = data[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])]
-    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(held)).cast(pa.string())
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(held)])
+
+
+def take_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The UTF-8 bytes of each span as a string."""
+    return span_bytes(data, starts, ends).view(pa.large_string()).cast(pa.string())
