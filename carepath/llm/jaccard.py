@@ -2,8 +2,8 @@
 
 All shingles have one order, rare ones first.  Two similar sets then have a shingle in common
 among the first few of both, so only those prefixes are joined.  The sizes of two sets, the places of
-the common shingle and what stands behind it rule most candidates out before the sets themselves
-are compared, once per pair.
+the common shingle and what stands behind it rule most candidates out, and the spread of their hashes
+nearly all others, before the sets themselves are compared, once per pair.
 
 Only links that connect a group are needed, not all pairs within it.  So the sets under one shingle are
 first compared with a single one of them, and after that only with sets of other components.
@@ -11,7 +11,7 @@ first compared with a single one of them, and after that only with sets of other
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from carepath.llm.bits import bit_filter, holds
 from carepath.llm.components import components
-from carepath.llm.texts import base_powers, mixed, prefix_hashes, slices, span_hashes, utf8, word_hashes
+from carepath.llm.texts import base_powers, mixed, prefix_hashes, slices, span_bytes, span_hashes, utf8, word_hashes
 from carepath.operators.dims import bounded_broadcast
 from carepath.session import cut_lineage
 from carepath.sources.tables import scan_parquet, table_path
@@ -143,21 +143,75 @@ def _candidates(some: DataFrame, others: DataFrame, percent: int, apart: str) ->
     return met.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
 
 
+def _of_sets(rows: DataFrame, sets: DataFrame, pairs: DataFrame, made: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+             kind: str) -> DataFrame:
+    """(key, held): what ``made`` makes of each set in ``pairs``.  Only the first text of each such set is read again."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = sets.join(named, "key", "left_semi").select(F.col("first").alias("id")).distinct()
+    return (rows.join(bounded_broadcast(wanted), "id", "left_semi").mapInArrow(made, f"key long, held {kind}")
+            .groupBy("key").agg(F.first("held").alias("held")))
+
+
+def spreads(shingles: np.ndarray, text: np.ndarray, n: np.ndarray) -> pa.Array:
+    """How many shingles of each set fall in each equal range of hashes, modulo 256, in a byte each.
+
+    There are two ranges or more, and about one for every four shingles."""
+    bits = np.maximum(np.ceil(np.log2(np.maximum(n, 1) / 4)), 1).astype(np.int64)
+    ends = np.cumsum(1 << bits)
+    begins = ends - (1 << bits)
+    place = begins[text] + (shingles >> (64 - bits[text]).astype(np.uint64)).astype(np.int64)
+    counts = np.bincount(place, minlength=int(ends[-1]) if len(ends) else 0).astype(np.uint8)
+    return span_bytes(counts, begins, ends).cast(pa.binary())
+
+
+def least_apart(x: bytes, y: bytes) -> int:
+    """A number of shingles that only one of two sets has, by their ``spreads``: at most the true one."""
+    a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    while len(a) != len(b):  # merge neighbouring ranges of the finer one
+        if len(a) > len(b):
+            a = a[::2] + a[1::2]
+        else:
+            b = b[::2] + b[1::2]
+    gaps = a - b
+    return int(np.minimum(gaps, 0 - gaps).sum(dtype=np.int64))
+
+
+def _near(rows: DataFrame, sets: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs whose hashes are spread alike enough for ``percent`` of their union to be common.
+
+    A set's spread takes a thirtieth of the room of the set itself, and rules nearly all pairs out that only
+    have some passage in common."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            shingles, text = shingle_sets(batch.column("text"), shingle_words)
+            keys, n = _set_keys(shingles, text, batch.num_rows)
+            held = pa.StructArray.from_arrays([pa.array(n.astype(np.int32)), spreads(shingles, text, n)], ["n", "spread"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), held], ["key", "held"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = [least_apart(x, y) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+            both = batch.column("n").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * (both - np.array(apart, np.int64)) >= 2 * percent * both))
+
+    held = _of_sets(rows, sets, pairs, spread, "struct<n: int, spread: binary>").hint("merge")
+    return (pairs.join(held.toDF("a", "x"), "a").join(held.toDF("b", "y"), "b")
+            .select("a", "b", F.col("x.spread").alias("x"), F.col("y.spread").alias("y"), (F.col("x.n").cast("long") + F.col("y.n")).alias("n"))
+            .mapInArrow(compare, "a long, b long"))
+
+
 def _verified(rows: DataFrame, sets: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose sets have ``percent`` of their union in common.  Only texts that occur in pairs are read again."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose sets have ``percent`` of their union in common."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             shingles, text = shingle_sets(batch.column("text"), shingle_words)
             keys, n = _set_keys(shingles, text, batch.num_rows)
             held = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n)).astype(np.int32)), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), held], ["key", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), held], ["key", "held"])
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = sets.join(named, "key", "left_semi").select(F.col("first").alias("id")).distinct()
-    held = (rows.join(bounded_broadcast(wanted), "id", "left_semi").mapInArrow(run, "key long, shingles array<long>")
-            .groupBy("key").agg(F.first("shingles").alias("shingles")))
+    pairs = cut_lineage(_near(rows, sets, pairs, shingle_words, percent))
     both = F.size(F.array_intersect("x", "y"))
-    held = held.hint("merge")  # sets are large, however few they are
+    held = _of_sets(rows, sets, pairs, whole, "array<long>").hint("merge")  # sets are large, however few they are
     return (pairs.join(held.toDF("a", "x"), "a").join(held.toDF("b", "y"), "b")
             .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
 

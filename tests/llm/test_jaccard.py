@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from carepath.llm import jaccard
@@ -55,3 +56,16 @@ def test_components_equal_those_of_all_pairs(spark, docs, texts, k, percent):
 
 def test_no_documents(docs):
     assert jaccard.similar_documents(docs.limit(0)).count() == 0
+
+
+def test_spreads_never_overstate_a_difference():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 2 ** 64, 5000, np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (1, 2, 7, 9, 300, 310, 420, 2000, 2100, 4000)] + [pool[:0], np.arange(2000, dtype=np.uint64)]
+    n = np.array([len(s) for s in sets])
+    held = jaccard.spreads(np.concatenate(sets), np.repeat(np.arange(len(sets)), n), n).to_pylist()
+    for x, a in zip(held, sets):
+        assert jaccard.least_apart(x, x) == 0
+        for y, b in zip(held, sets):
+            assert jaccard.least_apart(x, y) <= len(np.setxor1d(a, b))
+    assert jaccard.least_apart(held[4], held[5]) > 100
