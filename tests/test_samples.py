@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carepath.operators import balance as B
-from carepath.operators.neighbours import knn_within
+from carepath.operators.neighbours import knn_visits, knn_within
 from carepath.plans import samples as P
 from carepath.sources.tables import HISTORY_SAMPLES, TUNING_TRIALS
 from folders import scale_dir
@@ -53,17 +53,39 @@ def test_synthetic_rows_lie_between_parents(spark, windows):
         assert np.all(s >= np.minimum(x, y) - 1e-9) and np.all(s <= np.maximum(x, y) + 1e-9)
 
 
+def _nearest(rows, k):
+    """(sample, rank) -> neighbour, by measuring every pair of one class."""
+    found = {}
+    for r in rows:
+        same = [o for o in rows if o["label"] == r["label"] and o["sample_id"] != r["sample_id"]]
+        d = sorted((round(float(np.linalg.norm(np.array(o["vec"]) - np.array(r["vec"]))), 6), o["sample_id"]) for o in same)
+        found |= {(r["sample_id"], i + 1): sid for i, (_, sid) in enumerate(d[:k])}
+    return found
+
+
 def test_knn_matches_brute_force(spark, windows):
     df = windows.select("task", "label", "sample_id", F.flatten("seq").alias("vec"))
     df = df.withColumn("vec", F.concat("vec", F.array_repeat(F.lit(0.0), 40 - F.size("vec"))))
-    got = knn_within(df, df, ["task", "label"], "sample_id", "vec", 3, block=16)
-    rows = df.collect()
-    for r in rows[:40]:
-        same = [o for o in rows if o["label"] == r["label"] and o["sample_id"] != r["sample_id"]]
-        d = sorted((round(float(np.linalg.norm(np.array(o["vec"]) - np.array(r["vec"]))), 6), o["sample_id"]) for o in same)
-        want = [sid for _, sid in d[:3]]
-        have = [x["neighbour_id"] for x in got.where(F.col("sample_id") == r["sample_id"]).orderBy("rank").collect()]
-        assert have == want
+    got = knn_within(df, df, ["task", "label"], "sample_id", "vec", 3, block=16).collect()
+    assert {(r["sample_id"], r["rank"]): r["neighbour_id"] for r in got} == _nearest(df.collect(), 3)
+
+
+def test_knn_leaves_far_blocks_out(spark):
+    """Made-up points in ten far clusters, one of equal points only; some queries are no candidates."""
+    rng = np.random.default_rng(5)
+    points = [(i, "c", [float(i % 10 * 100 + x) for x in (rng.normal(size=3) if i % 10 else np.zeros(3))]) for i in range(400)]
+    df = spark.createDataFrame(points, "sample_id long, label string, vec array<double>")
+    got = knn_within(df.where("sample_id < 150"), df.where("sample_id >= 50"), ["label"], "sample_id", "vec", 4, block=20).collect()
+    want = {}
+    for i in range(150):
+        rows = [dict(zip(("sample_id", "label", "vec"), p)) for p in points if p[0] >= 50 or p[0] == i]
+        mine = next(r for r in rows if r["sample_id"] == i)
+        d = sorted((round(float(np.linalg.norm(np.array(r["vec"]) - np.array(mine["vec"]))), 6), r["sample_id"]) for r in rows if r["sample_id"] != i)
+        want |= {(i, n + 1): sid for n, (_, sid) in enumerate(d[:4])}
+    assert {(r["sample_id"], r["rank"]): r["neighbour_id"] for r in got} == want
+    _, further, filed = knn_visits(df, df, ["label"], "sample_id", "vec", 4, block=20)
+    blocks = filed.select("_cell", "_block").distinct().count()
+    assert further.count() < 400 * (blocks - 1) / 3
 
 
 def test_group_folds_keep_class_shares(spark):
