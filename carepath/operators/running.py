@@ -25,3 +25,16 @@ def sums_before(df: DataFrame, key: str, order_cols: list[str], columns: list[st
     summed = parts.withColumns({c: F.coalesce(F.sum(c).over(inside), F.lit(0)) for c in columns})
     return (summed.join(offsets, [key, "_part"])
             .withColumns({c: F.col(c) + F.col(f"_{c}") for c in columns}).select(*df.columns))
+
+
+def last_before(df: DataFrame, key: str, order_cols: list[str], column: str) -> DataFrame:
+    """``df`` with every null of ``column`` replaced by the last value before it in the order of its ``key``.
+
+    Nulls before a key's first value stay."""
+    parts = ordered_parts(df, [key, *order_cols])
+    inside = Window.partitionBy(key, "_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    ends = parts.groupBy(key, "_part").agg(F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_place"))).alias("_end"))
+    carried = ends.select(key, "_part", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    filled = parts.withColumn(column, F.last(column, ignorenulls=True).over(inside))
+    return filled.join(carried, [key, "_part"]).withColumn(column, F.coalesce(column, "_carried")).select(*df.columns)
