@@ -7,12 +7,14 @@ arrays element by element), so 10 hours ranks above 2 hours.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepath.functions.text import AGE_BANDS, age_band_code, sex_code
 from carepath.operators import balance as B
 from carepath.operators.codes import MISSING_DIAGNOSIS
+from carepath.operators.dims import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT
 from carepath.operators.ranking import dense_rank_values, rank_within
 from carepath.operators.splits import holdout_split as split_rows
 from carepath.operators.timeline import number_within
@@ -33,13 +35,36 @@ def complete_episodes(tl: DataFrame) -> DataFrame:
     return tl.na.drop(how="any", subset=REQUIRED)
 
 
+def _typed(df: DataFrame, column: str) -> Column:
+    """A value as (number, text, texts), so values of any column sort in one table by their own type."""
+    kind = df.schema[column].dataType
+    is_text, is_list = isinstance(kind, T.StringType), isinstance(kind, T.ArrayType)
+    return F.struct(F.col(column).cast("double").alias("number") if not (is_text or is_list) else F.lit(None).cast("double").alias("number"),
+                    (F.col(column) if is_text else F.lit(None).cast("string")).alias("text"),
+                    (F.col(column) if is_list else F.lit(None).cast("array<string>")).alias("texts"))
+
+
+def value_ranks(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value, rank): the 0-based rank of every distinct non-null value among those of its column.
+
+    Columns hold numbers, texts or lists of texts.  All are sorted together, once."""
+    values = F.array(*(F.when(F.col(c).isNotNull(), F.struct(F.lit(c).alias("column"), _typed(df, c).alias("value"))) for c in columns))
+    distinct = df.select(F.explode(F.array_compact(values)).alias("v")).select("v.*").distinct()
+    return rank_within(distinct, ["column"], ["value"], "rank").select("column", "value", (F.col("rank") - 1).cast("int").alias("rank"))
+
+
 def encode_ranks(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Replace each ``source`` column by the 0-based rank ``name`` of its value."""
+    ranks = cut_lineage(value_ranks(df, list(columns.values())))
+    sizes = {r["column"]: r for r in ranks.groupBy("column").agg(
+        F.count("*").alias("rows"), F.sum(F.octet_length(F.to_json("value"))).alias("bytes")).collect()}
     out = df
     for name, source in columns.items():
-        ranks = dense_rank_values(df, source, f"_r_{name}", base=0)
-        out = out.join(ranks, source, "left").withColumn(name, F.col(f"_r_{name}").cast("int"))
-        out = out.drop(f"_r_{name}")
+        codes = ranks.where(F.col("column") == source).select(F.col("value").alias("_value"), F.col("rank").alias(name))
+        size = sizes.get(source)
+        if size is None or (size["rows"] <= BROADCAST_ROW_LIMIT and size["bytes"] <= BROADCAST_BYTE_LIMIT):
+            codes = F.broadcast(codes)
+        out = out.join(codes, _typed(df, source) == F.col("_value"), "left").drop("_value")
     return out
 
 
