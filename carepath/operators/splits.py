@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepath.operators.ranking import global_row_number, rank_within, uniform
 
-#: Draws that stratified group folds choose from.
-ASSIGNMENTS = 16
+#: Patients that one task deals out to stratified group folds.
+DEALT_TOGETHER = 5000
 
 
 def holdout_split(df: DataFrame, key: str, test: float = 0.3, seed: int = 42,
@@ -51,15 +53,29 @@ def group_holdout_split(samples: DataFrame, k: int = 5, seed: int = 42) -> DataF
     return r.select("task", "patient", F.col("stratum").cast("int"), "samples", test.alias("is_test"))
 
 
+def _deal(patients: pd.DataFrame) -> pd.DataFrame:
+    """Give each patient, those with most samples first, to the fold that has least of the patient's classes."""
+    k = int(patients["_k"].iloc[0])
+    owner = np.repeat(np.arange(len(patients)), patients["_labels"].map(len))
+    classes, place = np.unique(np.concatenate(patients["_labels"].to_numpy()), return_inverse=True)
+    held = np.zeros((len(patients), len(classes)))
+    held[owner, place] = np.concatenate(patients["_counts"].to_numpy())
+    share, sizes = held / held.sum(axis=0), held.sum(axis=1)
+    loads, folds = np.zeros((k, len(classes))), np.zeros(len(patients), int)
+    for i in np.lexsort((patients["_rank"], -sizes)):
+        folds[i] = np.lexsort((loads.sum(axis=1), np.round(loads @ share[i], 9)))[0]
+        loads[folds[i]] += held[i]
+    return patients[["task", "patient"]].assign(fold=(folds + patients["_turn"]) % k)
+
+
 def stratified_group_folds(samples: DataFrame, seed: int = 42, k_default: int = 5,
                            fixed_k_tasks: tuple[str, ...] = ("readmission",)) -> DataFrame:
     """Folds that never split a patient and keep class shares close.
 
-    Patients with like samples are neighbours in an order by their samples of each class,
-    rarest class first, and every k neighbours go to k different folds.  Which one goes
-    where is drawn ``ASSIGNMENTS`` times; per task, the draw whose class counts lie closest
-    to equal shares is kept.  So every fold gets a patient when there are at least k.
-    Tasks outside ``fixed_k_tasks`` use k = min(k_default, smallest class size).
+    Patients are ordered by their samples of each class, rarest class first, so those with a rare class
+    stand together.  Every ``DEALT_TOGETHER`` neighbours are dealt out in one task, each to the fold that
+    has least of the patient's classes, so every such block is even by itself.  Every fold gets a patient
+    when there are at least k.  Tasks outside ``fixed_k_tasks`` use k = min(k_default, smallest class size).
     """
     held = samples.groupBy("task", "patient", "label").agg(F.count(F.lit(1)).alias("_n"))
     sizes = held.groupBy("task", "label").agg(F.sum("_n").alias("_csize"))
@@ -71,15 +87,8 @@ def stratified_group_folds(samples: DataFrame, seed: int = 42, k_default: int =
             .agg(by_class.alias("_classes")).withColumn("_u", uniform(seed, "group_folds", "patient")))
     ranked = rank_within(ents, ["task"], ["_classes", "_u", "patient"], "_rank").join(F.broadcast(ks), "task")
 
-    place = (F.col("_rank") - 1) % F.col("_k")
-    turn = F.xxhash64(F.lit(seed), F.floor((F.col("_rank") - 1) / F.col("_k")), F.col("_draw"))
-    fold = F.pmod(F.pmod(F.shiftright(turn, 1), F.col("_k")) + F.when(turn % 2 == 0, place).otherwise(-place),
-                  F.col("_k")).cast("int")
-    drawn = ranked.withColumn("_draw", F.explode(F.sequence(F.lit(1), F.lit(ASSIGNMENTS))))
-    loads = (drawn.select("task", "_draw", fold.alias("fold"), F.inline("_classes"))
-             .groupBy("task", "_draw", "label", "_csize", "fold").agg(F.sum("_neg").alias("_neg")))
-    # The squares of a class's fold counts sum to the least where the counts are equal.
-    uneven = loads.groupBy("task", "_draw").agg(F.round(F.sum(F.col("_neg") * F.col("_neg") / F.col("_csize")), 6).alias("_sum"))
-    best = uneven.groupBy("task").agg(F.min_by("_draw", F.struct("_sum", "_draw")).alias("_draw"))
-    folds = ranked.join(F.broadcast(best), "task").select("task", "patient", fold.alias("fold"))
+    block = F.floor((F.col("_rank") - 1) / DEALT_TOGETHER)
+    dealt = ranked.select("task", "patient", "_rank", "_k", block.alias("_block"), F.pmod(F.xxhash64(F.lit(seed), block), F.col("_k")).alias("_turn"),
+                          F.col("_classes.label").alias("_labels"), F.transform("_classes._neg", lambda n: -n).alias("_counts"))
+    folds = dealt.groupBy("task", "_block").applyInPandas(_deal, "task string, patient long, fold int")
     return samples.join(folds, ["task", "patient"]).select("sample_id", "task", "patient", "label", "fold")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carepath.operators import balance as B
+from carepath.operators import splits
 from carepath.operators.neighbours import knn_visits, knn_within
 from carepath.plans import samples as P
 from carepath.sources.tables import HISTORY_SAMPLES, TUNING_TRIALS
@@ -88,7 +89,9 @@ def test_knn_leaves_far_blocks_out(spark):
     assert further.count() < 400 * (blocks - 1) / 3
 
 
-def test_group_folds_keep_class_shares(spark):
+@pytest.mark.parametrize("together", [splits.DEALT_TOGETHER, 60])
+def test_group_folds_keep_class_shares(spark, monkeypatch, together):
+    monkeypatch.setattr(splits, "DEALT_TOGETHER", together)
     folds = P.stratified_group_folds(spark, scale_dir("0.01"))
     k = {r["task"]: r["k"] for r in folds.groupBy("task").agg((F.max("fold") + 1).alias("k")).collect()}
     counts = {}
@@ -96,7 +99,8 @@ def test_group_folds_keep_class_shares(spark):
         counts.setdefault((r["task"], r["label"]), []).append(r["count"])
     for (task, label), held in counts.items():
         share = sum(held) / k[task]
-        assert max(held) <= share * 1.25 + 4, (task, label, held)
+        # A sample or two more where a class has few samples, or few blocks of patients even each other out.
+        assert max(abs(n - share) for n in held) <= max(0.1 * share, 2 if together > 1000 else 4), (task, label, held)
 
 
 def test_group_splits_keep_patients_whole(spark, windows, table_dir):
