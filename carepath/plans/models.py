@@ -2,14 +2,17 @@
 
 The learners are MLlib's own (gradient-boosted trees, logistic regression,
 multilayer perceptron); they serve the same prediction tasks but do not
-reproduce any other library's weights or scores.  Tuning is a driver loop of
-Spark fits: for each sampled parameter set and each fold, the training part
+reproduce any other library's weights or scores.  Tuning runs Spark fits, several
+at once: for each sampled parameter set and each fold, the training part
 is (optionally) rebalanced, fitted, and the validation part scored by a
-distributed AUC.  Only parameters, metrics and fitted models reach the driver.
+distributed AUC.  Only parameters, metrics and fitted models reach the driver, and
+every scored set is stored, so a search that was stopped goes on where it was.
 """
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import json
 import math
 import random
@@ -33,6 +36,7 @@ from carepath.plans import evaluation as E
 from carepath.plans.etl import diagnosis_rows, readmission_rows, timeline
 from carepath.session import cut_lineage, work_path
 from carepath.sources.sinks import write_json_params
+from carepath.sources.stages import stored_parts
 from carepath.sources.tables import read_table
 
 READMISSION_CATEGORIES = ["care", "department", "urgency", "sex", "age_band", "main_chapter", "secondary_set"]
@@ -90,28 +94,57 @@ def cross_validate(train: DataFrame, folds: list[int], make, params: dict, score
     return results
 
 
+TRIALS = "params string, fold int, metric double"
+
+
+def _trial_key(params: dict) -> str:
+    return "p" + hashlib.sha256(json.dumps(params, sort_keys=True).encode()).hexdigest()[:20]
+
+
 def search(spark: SparkSession, train: DataFrame, make, space: dict, n_trials: int, score_fn,
-           seed: int = 42, rebalance=None, fixed: list[dict] | None = None) -> tuple[DataFrame, dict, float | None]:
+           seed: int = 42, rebalance=None, fixed: list[dict] | None = None,
+           store: str | None = None) -> tuple[DataFrame, dict, float | None]:
     """Score every sampled parameter set by its mean fold metric; return the
     trial table (trial, params, fold, metric), the best parameters and their mean.
 
-    ``fixed`` gives the parameter sets instead.  A single one needs no scoring: it is
-    returned at once, with an empty trial table."""
+    Several sets are scored at once, and each is stored under ``store`` by its parameters when all its
+    folds are done.  Sets found there are not fitted again, so a search that was stopped goes on where it was;
+    a store belongs to one training table and one kind of model.  ``fixed`` gives the parameter sets
+    instead.  A single one needs no scoring: it is returned at once, with an empty trial table."""
     if fixed is not None and len(fixed) == 1:
-        return spark.createDataFrame([], "trial int, params string, fold int, metric double"), fixed[0], None
+        return spark.createDataFrame([], f"trial int, {TRIALS}"), fixed[0], None
     folds = [r["fold"] for r in train.select("fold").distinct().orderBy("fold").collect()]
     candidates = fixed if fixed is not None else sample_params(space, n_trials, seed)
-    rows, best, best_value = [], None, None
-    for t, params in enumerate(candidates):
-        vals = cross_validate(train, folds, make, params, score_fn, rebalance)
-        for f, v in zip(folds, vals):
-            rows.append((t, json.dumps(params, sort_keys=True), int(f), v))
-        ok = [v for v in vals if v is not None and not math.isnan(v)]
-        mean = sum(ok) / len(ok) if ok else None
-        if mean is not None and (best_value is None or mean > best_value):
-            best, best_value = params, mean
-    trials = spark.createDataFrame(rows, "trial int, params string, fold int, metric double")
-    return trials, (best if best is not None else candidates[0]), best_value
+    by_key = {_trial_key(p): p for p in candidates}
+
+    def build(key: str) -> DataFrame:
+        params = by_key[key]
+        values = cross_validate(train, folds, make, params, score_fn, rebalance)
+        return spark.createDataFrame([(json.dumps(params, sort_keys=True), f, v) for f, v in zip(folds, values)], TRIALS).coalesce(1)
+
+    found = stored_parts(spark, store or work_path(spark, "trials"), "key", list(by_key), build, TRIALS)
+    order = spark.createDataFrame([(i, _trial_key(p)) for i, p in enumerate(candidates)], "trial int, key string")
+    trials = found.join(F.broadcast(order), "key").select("trial", "params", "fold", "metric")
+    means = trials.where(~F.isnan("metric")).groupBy("trial").agg(F.avg("metric").alias("mean"))
+    best = means.orderBy(F.desc("mean"), "trial").first()
+    return trials, candidates[best["trial"] if best else 0], best["mean"] if best else None
+
+
+def halving_search(spark: SparkSession, train: DataFrame, make, candidates: list[dict], budget: str, budgets: list[int],
+                   score_fn, store: str | None = None, rebalance=None) -> tuple[DataFrame, dict, float | None]:
+    """Successive halving: score all candidates with the smallest ``budget``, and only the better part with the next.
+
+    With b budgets, each round keeps one set in n ** (1 / b), so the last one compares few sets at full size.
+    Returns what ``search`` does, with the round as ``rung``; the best set is that of the last round."""
+    share = len(candidates) ** (1 / len(budgets))
+    base, tables, left = store or work_path(spark, "trials"), [], candidates
+    for rung, size in enumerate(budgets):
+        sized = [{**p, budget: size} for p in left]
+        trials, best, value = search(spark, train, make, {}, 0, score_fn, rebalance=rebalance, fixed=sized, store=base)
+        tables.append(trials.withColumn("rung", F.lit(rung)))
+        means = trials.where(~F.isnan("metric")).groupBy("trial").agg(F.avg("metric").alias("mean")).orderBy(F.desc("mean"), "trial")
+        left = [left[r["trial"]] for r in means.limit(max(2, round(len(left) / share))).collect()] or left
+    return functools.reduce(DataFrame.unionByName, tables), best, value
 
 
 def _given(params: dict | None) -> list[dict] | None:
@@ -181,14 +214,22 @@ def _score_binary(model) -> callable:
 
 
 def train_readmission_trees(spark: SparkSession, data_dir: str, n_trials: int = 100, seed: int = 42,
-                            out_path: str | None = None, params: dict | None = None) -> DataFrame:
-    """Tuned boosted trees for 30-day readmission; scores of the held-out rows."""
+                            out_path: str | None = None, params: dict | None = None,
+                            budgets: list[int] | None = None) -> DataFrame:
+    """Tuned boosted trees for 30-day readmission; scores of the held-out rows.
+
+    ``budgets`` are numbers of trees for successive halving; without them, every trial is scored at full size."""
     table, train = _tabular_training(spark, data_dir, seed)
     feats = _readmission_features()
-    trials, best, _ = search(spark, train, lambda p: _gbt(p, feats), TREE_SPACE, n_trials,
-                             _score_binary(None), seed, fixed=_given(params))
-    model = _gbt(best, feats).fit(train)
     base = out_path or work_path(spark, "readmission-trees")
+    make = lambda p: _gbt(p, feats)
+    if budgets:
+        trials, best, _ = halving_search(spark, train, make, sample_params(TREE_SPACE, n_trials, seed), "maxIter", budgets,
+                                         _score_binary(None), f"{base}/scored")
+    else:
+        trials, best, _ = search(spark, train, make, TREE_SPACE, n_trials, _score_binary(None), seed,
+                                 fixed=_given(params), store=f"{base}/scored")
+    model = make(best).fit(train)
     model = _persist(spark, model, base, "readmission-trees", trials, best)
     feature_importance(spark, model, feats).write.mode("overwrite").parquet(f"{base}/feature_importance")
     test = table.where(F.col("is_test"))
@@ -197,16 +238,21 @@ def train_readmission_trees(spark: SparkSession, data_dir: str, n_trials: int =
     return scored
 
 
+def tuned_readmission_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmission trees with the best of nine parameter sets, found by successive halving up to 36 trees."""
+    return train_readmission_trees(spark, data_dir, 9, budgets=[4, 12, 36])
+
+
 def train_readmission_logistic(spark: SparkSession, data_dir: str, n_trials: int = 20, seed: int = 42,
                                out_path: str | None = None, params: dict | None = None) -> DataFrame:
     """Tuned L2 logistic regression for 30-day readmission; scores of the held-out rows."""
     table, train = _tabular_training(spark, data_dir, seed)
     feats = _readmission_features()
     n = train.count()
+    base = out_path or work_path(spark, "readmission-logistic")
     trials, best, _ = search(spark, train, lambda p: _logistic(p, feats, n), LOGISTIC_SPACE, n_trials,
-                             _score_binary(None), seed, fixed=_given(params))
+                             _score_binary(None), seed, fixed=_given(params), store=f"{base}/scored")
     model = _logistic(best, feats, n).fit(train)
-    base = out_path or work_path(spark, "readmission-logistic")
     model = _persist(spark, model, base, "readmission-logistic", trials, best)
     fold_curves(spark, train, lambda p: _logistic(p, feats, n), best, base)
     feature_importance(spark, model, feats).write.mode("overwrite").parquet(f"{base}/feature_importance")
@@ -351,12 +397,14 @@ def _grid(space: dict) -> list[dict]:
     return out
 
 
-def staged_grid_search(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def staged_grid_search(spark: SparkSession, data_dir: str, seed: int = 42, out_path: str | None = None) -> DataFrame:
     """Tune boosted-tree parameters stage by stage, each grid holding earlier winners fixed.
 
     The L1 stages are scored like the others; MLlib's trees have no L1 term, so
     those candidates differ only in the recorded value.  The winner so far is scored with
-    every later grid, so the best AUC never falls."""
+    every later grid, so the best AUC never falls.  No set is fitted twice, whether in a later stage
+    or after a restart with the same ``out_path``."""
+    store = out_path or work_path(spark, "staged-search")
     _, train = _tabular_training(spark, data_dir, seed)
     feats = _readmission_features()
     fixed: dict = {}
@@ -369,7 +417,7 @@ def staged_grid_search(spark: SparkSession, data_dir: str, seed: int = 42) -> Da
         grid = [{**fixed, **g} for g in _grid(space)]
         scored_grid = grid + ([fixed] if fixed and fixed not in grid else [])
         _, best, auc = search(spark, train, lambda p: _gbt(p, feats), {}, 0, _score_binary(None), seed,
-                              fixed=scored_grid)
+                              fixed=scored_grid, store=store)
         fixed = best
         best_auc = auc if auc is not None else best_auc
         rows.append((name, len(grid), json.dumps(fixed, sort_keys=True), best_auc))

@@ -12,12 +12,18 @@ import hashlib
 import json
 import pathlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from carepath.session import shared_dir
 
 
+#: Parts of a table, such as fitted models' scores, that are built at the same time.
+AT_ONCE = 3
+
+
 def _code_version() -> str:
     root = pathlib.Path(__file__).resolve().parent.parent
     digest = hashlib.sha256()
@@ -55,3 +61,20 @@ def stage(spark: SparkSession, name: str, inputs: list[str], build: Callable[[],
     if not committed(spark, path):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def stored_parts(spark: SparkSession, path: str, key: str, values: list, build: Callable[..., DataFrame],
+                 schema: str, at_once: int = AT_ONCE) -> DataFrame:
+    """One table of the parts that ``build`` makes for each of ``values``, with the value as column ``key``.
+
+    Values are numbers, or texts that can name a folder.  Parts are built several at once.  Those already complete under ``path`` are kept as they are."""
+    def make(value) -> None:
+        part = f"{path}/{key}={value}"
+        if not committed(spark, part):
+            build(value).write.mode("overwrite").parquet(part)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(make, values))
+    kind = "string" if values and isinstance(values[0], str) else "int"
+    whole = T.StructType.fromDDL(f"{schema}, {key} {kind}")
+    return spark.read.schema(whole).parquet(path) if values else spark.createDataFrame([], whole)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carepath.plans import saved_model, validation
 from carepath.plans.etl import READMISSION_FEATURES, timeline
 from carepath.session import cut_lineage
+from carepath.sources import stages
 from folders import scale_dir
 
 LOGISTIC = {"learner": "logistic", "maxIter": 10}
@@ -62,10 +63,10 @@ def test_parts_that_are_stored_are_not_built_again(spark):
             raise RuntimeError("lost")
         return spark.range(value).toDF("n")
     with pytest.raises(RuntimeError):
-        validation.stored_parts(spark, path, "k", [1, 2, 3], build, "n long", at_once=1)
-    assert validation.stored_parts(spark, path, "k", [1, 2, 3], build, "n long", at_once=1).count() == 6
+        stages.stored_parts(spark, path, "k", [1, 2, 3], build, "n long", at_once=1)
+    assert stages.stored_parts(spark, path, "k", [1, 2, 3], build, "n long", at_once=1).count() == 6
     assert built == [1, 2, 3, 3]
-    assert validation.stored_parts(spark, path, "k", [], build, "n long").count() == 0
+    assert stages.stored_parts(spark, path, "k", [], build, "n long").count() == 0
 
 
 def test_a_saved_model_keeps_its_codes(spark, rows):
