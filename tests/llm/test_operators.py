@@ -1,6 +1,7 @@
 """Each operator against a plain, quadratic version of its rule, on small made-up tables with odd rows."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -59,6 +60,25 @@ def test_simhash_components(docs, texts):
         simhash.fingerprint_links(docs, 3)
 
 
+@pytest.mark.parametrize("max_bits", [0, 2, 4])
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_fingerprint_links_connect_what_all_pairs_do(spark, max_bits, crowd):
+    # Changes within one half, in both halves and at the sign bit; some share a half with many others.
+    rng = random.Random(max_bits)
+    centres = [rng.getrandbits(64) for _ in range(12)]
+    values = {0, 2 ** 64 - 1, 1 << 63, *centres}
+    for c in centres:
+        values |= {c ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(1, 8))) for _ in range(12)}
+        values |= {c ^ 1 << rng.randrange(64), c ^ 1 << 63 ^ 1, c ^ rng.getrandbits(32)}
+    values = sorted(values, key=lambda v: v - (v >> 63 << 64))
+    rows = spark.createDataFrame([(v - (v >> 63 << 64),) for v in values], "fingerprint long")
+    links = {(r.a % 2 ** 64, r.b % 2 ** 64) for r in simhash.fingerprint_links(rows, max_bits, crowd).collect()}
+    assert all((a ^ b).bit_count() <= max_bits for a, b in links)
+    linked = links | {(b, a) for a, b in links}
+    assert classes(len(values), lambda i, j: (values[i], values[j]) in linked) == \
+        classes(len(values), lambda i, j: (values[i] ^ values[j]).bit_count() <= max_bits)
+
+
 def test_phrases_exact_and_near(spark, docs, texts):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [(1, texts[0][1]), (2, "la la"), (3, None), (4, "!?"), (None, texts[1][1]), (2, "x"), (5, " ".join((texts[20 - 8][1]).split()[50:75]))]
