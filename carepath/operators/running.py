@@ -38,3 +38,13 @@ def last_before(df: DataFrame, key: str, order_cols: list[str], column: str) ->
     carried = ends.select(key, "_part", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
     filled = parts.withColumn(column, F.last(column, ignorenulls=True).over(inside))
     return filled.join(carried, [key, "_part"]).withColumn(column, F.coalesce(column, "_carried")).select(*df.columns)
+
+
+def max_before(df: DataFrame, key: str, order_cols: list[str], column: str, out: str) -> DataFrame:
+    """``df`` with the largest ``column`` of all earlier rows of the same ``key`` as ``out``; null if there is none."""
+    parts = ordered_parts(df, [key, *order_cols])
+    inside = Window.partitionBy(key, "_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    tops = parts.groupBy(key, "_part").agg(F.max(column).alias("_top")).select(key, "_part", F.max("_top").over(earlier).alias("_before"))
+    found = parts.withColumn(out, F.max(column).over(inside)).join(tops, [key, "_part"])
+    return found.withColumn(out, F.greatest(out, "_before")).select(*df.columns, out)
