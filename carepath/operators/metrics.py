@@ -200,8 +200,9 @@ def hard_ap_sweep(df: DataFrame, groups: list[str]) -> DataFrame:
 # ------------------------------------------------------------ class predictions
 
 def decided(df: DataFrame) -> DataFrame:
-    """Class rows without NaN probabilities, with ``pred`` = first argmax."""
-    return df.where(~has_nan()).withColumn("pred", argmax())
+    """Class rows without NaN probabilities, with ``pred`` = first argmax unless they have been decided before."""
+    valid = df.where(~has_nan())
+    return valid if "pred" in df.columns else valid.withColumn("pred", argmax())
 
 
 def class_confusion(df: DataFrame, groups: list[str]) -> DataFrame:

@@ -22,12 +22,14 @@ from carepath.session import shared_dir
 
 #: Parts of a table, such as fitted models' scores, that are built at the same time.
 AT_ONCE = 3
+#: Packages whose code makes the stages; a change elsewhere leaves stored ones valid.
+STAGE_CODE = ("functions", "operators", "plans", "sources")
 
 
 def _code_version() -> str:
     root = pathlib.Path(__file__).resolve().parent.parent
     digest = hashlib.sha256()
-    for f in sorted(root.rglob("*.py")):
+    for f in sorted(f for part in STAGE_CODE for f in (root / part).rglob("*.py")):
         digest.update(f.read_bytes())
     return digest.hexdigest()[:12]
 
