@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from carepath.functions.text import parse_timestamp
+from carepath.operators import timeline as timeline_operators
 from carepath.operators.codes import MISSING_DIAGNOSIS, code_dimension
-from carepath.operators.timeline import build_timeline, number_within
+from carepath.operators.timeline import build_timeline, number_within, with_patient_ids
 from carepath.plans import etl, timeline_sql
 from carepath.sources.tables import CODE_TREE, EPISODE_ROWS, read_table
 from folders import data_root, scale_dir
@@ -133,6 +134,21 @@ def test_patient_with_most_rows_spans_tasks(spark):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
+def test_rows_of_a_large_patient_get_their_id_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timeline_operators, "SLICED_ROWS", 500, raising=False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = spark.createDataFrame([("hot" if i % 3 else f"p{i}", i) for i in range(3000)] + [(None, -1)], "person_id string, v long")
+        got = with_patient_ids(rows).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 << 20))
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    rank = {p: i for i, p in enumerate(sorted({r.person_id for r in got} - {None}), start=1)}
+    assert len(got) == 3001 and all(r.patient_id == rank.get(r.person_id) for r in got)
+    assert len({r.task for r in got if r.person_id == "hot"}) > 1
+
+
 def test_timeline_reads_the_extract_twice_at_most(spark):
     """Counted over all plans of the build, stored intermediate results included."""
     folder = scale_dir("0.001")
