@@ -12,10 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from carepath.functions.text import parse_timestamp
+from carepath.operators import ranking
 from carepath.operators import timeline as timeline_operators
 from carepath.operators.codes import MISSING_DIAGNOSIS, code_dimension
 from carepath.operators.timeline import build_timeline, number_within, with_patient_ids
 from carepath.plans import etl, timeline_sql
+from carepath.session import cut_lineage
 from carepath.sources.tables import CODE_TREE, EPISODE_ROWS, read_table
 from folders import data_root, scale_dir
 
@@ -134,6 +136,11 @@ def test_patient_with_most_rows_spans_tasks(spark):
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
 
 
+def test_slices_of_a_patient_number_as_one(spark, monkeypatch):
+    monkeypatch.setattr(timeline_operators, "SLICED_ROWS", 500)
+    test_patient_with_most_rows_spans_tasks(spark)
+
+
 def test_rows_of_a_large_patient_get_their_id_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(timeline_operators, "SLICED_ROWS", 500, raising=False)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -149,6 +156,19 @@ def test_rows_of_a_large_patient_get_their_id_in_several_tasks(spark, monkeypatc
     assert len({r.task for r in got if r.person_id == "hot"}) > 1
 
 
+def test_whole_episodes_are_stored_once(spark, monkeypatch):
+    stored = []
+
+    def cut(df):
+        stored.append(df.columns)
+        return cut_lineage(df)
+    monkeypatch.setattr(timeline_operators, "cut_lineage", cut)
+    monkeypatch.setattr(ranking, "cut_lineage", cut)
+    folder = scale_dir("0.001")
+    build_timeline(read_table(spark, folder, "episode_rows"), read_table(spark, folder, "code_tree"))
+    assert len([c for c in stored if "department" in c]) == 1
+
+
 def test_timeline_reads_the_extract_twice_at_most(spark):
     """Counted over all plans of the build, stored intermediate results included."""
     folder = scale_dir("0.001")
