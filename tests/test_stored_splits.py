@@ -1,4 +1,4 @@
-"""Splits read the stored timeline instead of storing its rows again."""
+"""Splits and codes read the stored timeline instead of storing its rows again."""
 
 import pytest
 
@@ -8,7 +8,7 @@ from carepath.session import cut_lineage
 from folders import scale_dir
 
 
-@pytest.mark.parametrize("name", ["holdout_split"])
+@pytest.mark.parametrize("name", ["holdout_split", "ordinal_dictionary"])
 def test_whole_rows_are_not_stored_again(spark, monkeypatch, name):
     datasets.timeline(spark, scale_dir("0.001"))
     stored = []
