@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carepath.llm.bits import bit_filter, holds
 from carepath.llm.components import components
 from carepath.llm.suffixes import string_runs
 from carepath.llm.texts import base_powers, mixed, prefix_hashes, slices, span_hashes, utf8, word_hashes
-from carepath.session import cut_lineage, free_shuffles
+from carepath.session import free_shuffles, stored
 from carepath.sources.tables import scan_parquet, table_path
 
 SIMILARITY = 0.8
@@ -114,8 +115,12 @@ def _repeats(first: Column, least_words: int) -> Column:
     return ~((F.col("doc") == first["doc"]) & (F.col("start") - first["start"] < least_words))
 
 
+#: What a paragraph or run is called in a bit filter: a number that tells its places in different documents apart.
+PLACE_NAME = "{} ^ doc ^ shiftleft(start, 10)"
+
+
 def shared_runs(rows: DataFrame, least_words: int) -> DataFrame:
-    """(id, doc, start, n, first, later): runs whose gram stands elsewhere too.
+    """(id, doc, start, n, first, later, name): runs whose gram stands elsewhere too.
 
     Those marked ``later`` equal the run at ``first``; the strings of the others have yet to be compared."""
     gram = Window.partitionBy("gram")
@@ -124,41 +129,41 @@ def shared_runs(rows: DataFrame, least_words: int) -> DataFrame:
              .withColumns({"low": F.min("words").over(gram), "high": F.max("words").over(gram)})
              .withColumn("first", F.first(F.struct("id", "doc", "start")).over(equal))
              .withColumn("later", _repeats(F.col("first"), least_words)).where("later or low <> high"))
-    return cut_lineage(filed.select("id", "doc", "start", "n", "first", "later"))
+    return stored(filed.select("id", "doc", "start", "n", "first", "later", F.expr(PLACE_NAME.format("words")).alias("name")))
+
+
+def _read_again(rows: DataFrame, paragraphs: np.ndarray, runs: np.ndarray, least_words: int) -> DataFrame:
+    """(name, shingles) of the paragraphs in one bit filter, and (name, id, doc, run, start) of each
+    string of the runs in the other, which begin at ``run``, from one more pass over the texts.
 
+    The filters let a few others through."""
+    def chosen(held: np.ndarray, hashes: np.ndarray, docs: np.ndarray, start: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(holds(held, hashes ^ docs ^ start << 10))
 
-def _read_again(rows: DataFrame, paragraphs: DataFrame, runs: DataFrame, least_words: int) -> DataFrame:
-    """(name, shingles) of the wanted paragraphs (doc, start), and (name, id, doc, start) of each
-    string of the wanted runs (doc, start, n), from one more pass over their documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = batch.column("text")
+            texts, docs = batch.column("text"), batch.column("doc").to_numpy()
             found = Paragraphs(texts, least_words)
-            lines = [frozenset(x) for x in batch.column("lines").to_pylist()]
-            chosen = [i for i, (t, n) in enumerate(zip(found.text.tolist(), found.start.tolist())) if n in lines[t]]
-            sets = [np.unique(found.shingles[found.starts[i]:found.ends[i]]).tobytes() for i in chosen]
-            none = pa.nulls(len(chosen), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(found.hash[chosen]), pa.array(sets, pa.binary()), none, none, none], names)
+            lines = chosen(paragraphs, found.hash, docs[found.text], found.start)
+            sets = [np.unique(found.shingles[found.starts[i]:found.ends[i]]).tobytes() for i in lines.tolist()]
+            none = pa.nulls(len(lines), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(found.hash[lines]), pa.array(sets, pa.binary()), none, none, none, none], names)
 
             hashes, counts = word_hashes(*utf8(texts), WORD_BYTES)
-            powers = base_powers(len(hashes) + 1)
-            held = batch.column("runs")
-            text = np.repeat(np.arange(len(held)), held.value_lengths().to_numpy())
-            start, n = (held.flatten().field(c).to_numpy() for c in ("start", "n"))
+            powers, at = base_powers(len(hashes) + 1), np.append(0, np.cumsum(counts))
+            filed = string_runs(hashes, at, least_words, min(GRAM_WORDS, least_words))
+            held = chosen(runs, filed["bytes"], docs[filed["text"]], filed["start"])
+            text, start, n = (filed[c][held] for c in ("text", "start", "n"))
             row = np.repeat(np.arange(len(n)), n)
-            start = start[row] + np.arange(len(row)) - (np.cumsum(n) - n)[row]
-            at = start + (np.cumsum(counts) - counts)[text[row]]
-            strings = mixed(span_hashes(prefix_hashes(hashes, powers), at, at + least_words, powers)).view(np.int64)
+            first, start = start[row], start[row] + np.arange(len(row)) - (np.cumsum(n) - n)[row]
+            begin = start + at[text[row]]
+            strings = mixed(span_hashes(prefix_hashes(hashes, powers), begin, begin + least_words, powers)).view(np.int64)
             who = pa.array(text[row])
             yield pa.RecordBatch.from_arrays([pa.array(strings), pa.nulls(len(row), pa.binary()), batch.column("id").take(who),
-                                              batch.column("doc").take(who), pa.array(start)], names)
+                                              batch.column("doc").take(who), pa.array(first), pa.array(start)], names)
 
-    names = ["name", "shingles", "id", "doc", "start"]
-    wanted = (paragraphs.select("doc", F.col("start").alias("line"), F.lit(None).cast("struct<start:long,n:long>").alias("run"))
-              .union(runs.select("doc", F.lit(None).cast("long"), F.struct("start", "n")))
-              .groupBy("doc").agg(F.collect_set("line").alias("lines"), F.collect_set("run").alias("runs")))
-    return cut_lineage(rows.join(wanted, "doc").select("id", "doc", "text", "lines", "runs")
-                       .mapInArrow(run, "name long, shingles binary, id long, doc long, start long"))
+    names = ["name", "shingles", "id", "doc", "run", "start"]
+    return stored(rows.mapInArrow(run, "name long, shingles binary, id long, doc long, run long, start long"))
 
 
 def _linked(names: list[int], sets: list[np.ndarray], similarity: float) -> Iterator[tuple[int, int]]:
@@ -192,7 +197,7 @@ def shared_buckets(distinct: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("n") / BLOCK)
     members = banded.join(once, "key").select(
         "paragraph", "key", F.pmod(F.xxhash64("paragraph"), blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
-    return cut_lineage(members.select("paragraph", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
+    return stored(members.select("paragraph", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("bucket")))
 
 
 def paragraph_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -250,26 +255,29 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     doc = F.xxhash64(id_col, text_col).alias("doc")
     least_id = F.lit(-2 ** 63).cast("long")
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), least_id).alias("id"), doc, F.col(text_col).alias("text"))
-    found = cut_lineage(_occurrences(rows, least_words))
+    found = stored(_occurrences(rows, least_words))
     place = F.struct("id", "doc", "start")
-    distinct = cut_lineage(found.groupBy("paragraph").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("keys").alias("keys")))
+    distinct = stored(found.groupBy("paragraph").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("keys").alias("keys")))
     members = shared_buckets(distinct)
     runs = shared_runs(rows, least_words)
-    wanted = distinct.join(members.select("paragraph").distinct(), "paragraph", "left_semi").select("first.doc", "first.start")
+    wanted = (distinct.join(members.select("paragraph").distinct(), "paragraph", "left_semi").select("paragraph", "first.doc", "first.start")
+              .select(F.expr(PLACE_NAME.format("paragraph")).alias("name")))
     free_shuffles(docs.sparkSession)
-    again = _read_again(rows, wanted, runs.where("not later"), least_words)
+    again = _read_again(rows, bit_filter(wanted), bit_filter(runs.where("not later").select("name")), least_words)
     free_shuffles(docs.sparkSession)
 
-    sets = again.where("shingles is not null").select(F.col("name").alias("paragraph"), "shingles")
+    sets = again.where("shingles is not null").select(F.col("name").alias("paragraph"), "shingles").dropDuplicates(["paragraph"])
     roots = components(paragraph_links(members, sets, similarity)).withColumnRenamed("node", "paragraph")
     named = distinct.join(roots, "paragraph", "left").select("paragraph", "first", "n", F.coalesce("root", "paragraph").alias("root"))
     keepers = named.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("n").alias("total")).where("total > 1")
-    repeated = cut_lineage(named.join(keepers, "root").select("paragraph", "keeper"))
+    repeated = stored(named.join(keepers, "root").select("paragraph", "keeper"))
     lines = found.join(repeated, "paragraph").where(place != F.col("keeper")).select("doc", "start", "n", "keeper.id")
 
-    strings = again.where("shingles is null").select("name", "id", "doc", "start")
-    firsts = cut_lineage(strings.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    copies = (strings.join(firsts, "name").where(_repeats(F.col("first"), least_words)).select("doc", "start", F.lit(1), "first.id")
+    strings = again.where("shingles is null").select("name", "id", "doc", "run", "start")
+    firsts = stored(strings.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    wanted = runs.where("not later").select("doc", F.col("start").alias("run"))
+    copies = (strings.join(firsts, "name").where(_repeats(F.col("first"), least_words)).join(wanted, ["doc", "run"], "left_semi")
+              .select("doc", "start", F.lit(1), "first.id")
               .union(runs.where("later").select("doc", "start", "n", "first.id")))
     spans = lines.union(copies.toDF("doc", "start", "n", "id").withColumn("n", F.col("n") + least_words - 1))
     removed = spans.groupBy("doc").agg(F.collect_set(F.struct("start", (F.col("start") + F.col("n")).alias("end"))).alias("spans"),

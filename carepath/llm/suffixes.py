@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carepath.llm.bits import bit_filter, holds
 from carepath.llm.texts import base_powers, mixed, prefix_hashes, slices, span_bytes, span_hashes, utf8
-from carepath.session import cut_lineage
+from carepath.session import stored
 from carepath.sources.tables import scan_parquet, table_path
 
 LENGTH = 100
@@ -195,7 +195,7 @@ def _common_strings(rows: DataFrame, held: np.ndarray) -> DataFrame:
     Equal strings are reduced to their first place before they are shuffled, and the others
     are found by a join, so a string that stands in most texts is no single task's work."""
     place = F.struct("id", "doc", "start")
-    firsts = cut_lineage(_single_strings(rows, held).groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    firsts = stored(_single_strings(rows, held).groupBy("string").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                          .where("first <> last").select("string", "first"))
     repeated = _single_strings(rows, held, bit_filter(firsts.select("string")))
     return repeated.join(firsts, "string").where(place != F.col("first")).select("id", "doc", "start", F.lit(1).cast("long").alias("n"))
@@ -238,7 +238,7 @@ def repeated_strings(rows: DataFrame) -> DataFrame:
              .withColumn("later", F.expr("place & 1 = 1") | (F.first(own).over(equal) != own))
              .withColumns({"low": F.min("bytes").over(gram), "high": F.max("bytes").over(gram), "runs": F.count("*").over(gram)})
              .where("later or low <> high"))
-    filed = cut_lineage(filed.select("id", "doc", F.expr("place >> 8").alias("start"), F.expr("place >> 1 & 127").alias("n"), "later",
+    filed = stored(filed.select("id", "doc", F.expr("place >> 8").alias("start"), F.expr("place >> 1 & 127").alias("n"), "later",
                                      F.expr(RUN_NAME).alias("name"), (F.col("runs") > GROUP_RUNS).alias("common")))
     differing = filed.where("not later and not common")
     tasks = 1 + (differing.agg(F.sum("n")).first()[0] or 0) // TASK_SUFFIXES
