@@ -137,3 +137,10 @@ def test_select_trials_patience(spark, table_dir):
     d = table_dir("tuning_trials", rows, TUNING_TRIALS)
     r = P.select_trials(spark, d, patience=4).first()
     assert (r["trials"], r["best_trial"], r["stop_trial"]) == (8, 7, 5)
+
+
+def test_a_rows_own_values_are_not_computed_again_for_every_array_element(spark):
+    draw, mixed = F.upper(F.col("draw")), F.col("x")
+    assert str(B.augment(F.col("seq"), F.col("key"), 1)).count("warp") == 1
+    assert str(B._mix(mixed, F.col("y"), draw)).lower().count("array(upper(draw))") == 1
+    assert str(B._noisy_mix(mixed, F.col("y"), draw, F.col("key"), 1, 0.01)).lower().count("upper(draw)") == 1
