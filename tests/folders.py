@@ -1,6 +1,9 @@
-"""Where the tests find the data tables."""
+"""Where the tests find the data tables, and what jobs store."""
 
 import os
+import pathlib
+
+from carepath.session import shared_dir
 
 
 def data_root() -> str:
@@ -9,3 +12,9 @@ def data_root() -> str:
 
 def scale_dir(sf: str) -> str:
     return os.path.join(data_root(), f"sf{sf}")
+
+
+def stored_bytes(spark) -> int:
+    """The size of all files that jobs have left in the checkpoint folder."""
+    folder = pathlib.Path(shared_dir(spark).removeprefix("file:"))
+    return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())

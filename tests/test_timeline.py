@@ -19,7 +19,7 @@ from carepath.operators.timeline import build_timeline, number_within, with_pati
 from carepath.plans import etl, timeline_sql
 from carepath.session import cut_lineage
 from carepath.sources.tables import CODE_TREE, EPISODE_ROWS, read_table
-from folders import data_root, scale_dir
+from folders import data_root, scale_dir, stored_bytes
 
 
 def _duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -204,3 +204,10 @@ def test_comorbidity_counts_each_chapter_once_per_episode(spark):
     for (m, s), n in pairs.items():
         assert got[m, s].episodes == n and got[m, s].share == pytest.approx(n / mains[m])
         assert got[m, s].lift == pytest.approx(n / mains[m] / (seconds[s] / len(episodes)))
+
+
+def test_numbered_episodes_are_stored_compressed(spark):
+    rows = spark.range(5000).select(F.lit("p").alias("person"), "id", F.lit("the same long text " * 50).alias("text"))
+    before = stored_bytes(spark)
+    assert number_within(rows, "person", "id", []).where("visit = id + 1 and length(text) = 950").count() == 5000
+    assert stored_bytes(spark) - before < 1_000_000
