@@ -211,3 +211,15 @@ def test_numbered_episodes_are_stored_compressed(spark):
     before = stored_bytes(spark)
     assert number_within(rows, "person", "id", []).where("visit = id + 1 and length(text) = 950").count() == 5000
     assert stored_bytes(spark) - before < 1_000_000
+
+
+def test_frequent_labels_are_sent_to_the_episodes(spark):
+    tl = spark.createDataFrame([], "patient_id long, row_key long, care string, department string, urgency string, sex string, patients int, "
+                                   "age_band string, secondary_chapters array<string>, stay_hours double, visit int, readmission int, main_chapter string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = etl.diagnosis_rows(tl)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan
