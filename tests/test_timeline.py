@@ -216,3 +216,9 @@ def test_frequent_labels_are_sent_to_the_episodes(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan
+
+
+def test_comorbidity_shuffles_no_chapter_texts_per_episode(spark):
+    plan = etl.comorbidity_pairs(spark, scale_dir("0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    held = re.findall(r"Aggregate \[person_id#\d+, start#\d+\w*, (\w+)#", plan)
+    assert held and set(held) == {"_secondary"}
