@@ -44,6 +44,15 @@ def test_census_counts_the_midnights_inside_stays(spark):
     assert census.where("patients > episodes").count() == 0
 
 
+def test_census_counts_overlapping_stays_of_a_patient_once(spark):
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    spans = [("A", "p", 0, 5), ("A", "p", 0, 2), ("A", "p", 3, 8), ("A", "p", 10, 10), ("A", "q", 4, 6), (None, "p", 1, 1), (None, "q", 3, 3), ("A", "q", 4, 6)]
+    want = {(d, day(n)): (sum(1 for x, _, a, b in spans if x == d and a <= n <= b), len({p for x, p, a, b in spans if x == d and a <= n <= b}))
+            for d, _, low, high in spans for n in range(low, high + 1)}
+    stays = spark.createDataFrame([(d, p, day(a), day(b)) for d, p, a, b in spans], "department string, person_id string, first date, last date")
+    assert {(r.department, r.night): (r.episodes, r.patients) for r in etl.nights_census(stays).collect()} == want
+
+
 def test_class_curves_end_at_full_recall(spark):
     curve = evaluation.class_pr_curve(spark, scale_dir("0.001"))
     last = curve.where("threshold is not null and ap is not null").groupBy("model", "class").agg(F.min_by("recall", "threshold").alias("r"))
