@@ -7,7 +7,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest
 from pyspark.ml.feature import VectorAssembler
 
-from carepath.plans import models
+from carepath.plans import etl, models
+from carepath.session import cut_lineage
+from folders import scale_dir
 
 
 def _fit(spark, learner, rows):
@@ -88,3 +90,11 @@ def test_fold_curves(spark):
     mean = spark.read.parquet(f"{base}/mean_roc").orderBy("i").collect()
     assert len(mean) == 100 and mean[0]["mean_tpr"] == 0.0 and mean[-1]["mean_tpr"] == 1.0
     assert mean[0]["mean_auc"] > 0.9
+
+
+def test_readmission_table_stores_no_episodes_again(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(models, "cut_lineage", lambda df: stored.append(df.columns) or cut_lineage(df))
+    table = models.readmission_table(spark, scale_dir("0.001"))
+    assert stored and not any("secondary_text" in columns or "row_key" in columns for columns in stored)
+    assert table.count() == etl.timeline(spark, scale_dir("0.001")).count()
