@@ -12,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepath.llm.bits import bit_filter, holds
 from carepath.llm.texts import base_powers, mixed, prefix_hashes, slices, span_bytes, span_hashes, utf8
-from carepath.session import stored
+from carepath.session import free_shuffles, stored
 from carepath.sources.tables import scan_parquet, table_path
 
 LENGTH = 100
@@ -29,6 +30,10 @@ SHALLOW = 32
 GROUP_RUNS = 5_000
 #: Suffixes that one task sorts, about, and that it holds at once, but for those of one gram.
 TASK_SUFFIXES, HELD_SUFFIXES = 400_000, 100_000
+#: Bytes of text searched for runs at once where each run is handled by itself: few, so that they stay in a processor's cache.
+RUN_BYTES = 128 << 10
+#: Size of the filter of grams that several runs share: 2 to this power, in bits.
+GRAM_BITS = 28
 
 
 def string_runs(data: np.ndarray, at: np.ndarray, length: int = LENGTH, gram: int = GRAM) -> dict[str, np.ndarray]:
@@ -63,12 +68,33 @@ def string_runs(data: np.ndarray, at: np.ndarray, length: int = LENGTH, gram: in
             "bytes": mixed(span_hashes(sums, first, first + n + length - 1, powers)).view(np.int64)}
 
 
-def _filed_runs(rows: DataFrame) -> DataFrame:
-    """The runs of all texts; of equal ones in a slice of texts, all but the first are ``gone`` at once."""
+def _short(grams: np.ndarray) -> np.ndarray:
+    """The leading half of the grams' hashes, which is enough to rule out most that stand alone."""
+    return grams >> 32
+
+
+def _shared_grams(rows: DataFrame) -> np.ndarray:
+    """A filter of the grams that several runs share.
+
+    Most runs have theirs alone, and nothing can equal them.  To find out, only half a hash of each is shuffled."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=RUN_BYTES):
+            grams, n = np.unique(_short(string_runs(*utf8(batch.column("text")))["gram"]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(grams, np.minimum(n, 2)).astype(np.int32))], ["gram"])
+
+    # Few repeat within a task, so they are dealt out before they are counted.
+    counts = rows.select("text").mapInArrow(run, "gram int").repartition("gram").groupBy("gram").count()
+    return bit_filter(counts.where("count > 1").select(F.col("gram").cast("long")), GRAM_BITS)
+
+
+def _filed_runs(rows: DataFrame, shared: np.ndarray) -> DataFrame:
+    """The runs whose gram is in ``shared``; of equal ones in a slice of texts, all but the first are ``gone`` at once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             ids, docs = batch.column("id").to_numpy(), batch.column("doc").to_numpy()
             found = string_runs(*utf8(batch.column("text")))
+            chosen = holds(shared, _short(found["gram"]))
+            found = {name: values[chosen] for name, values in found.items()}
             rank = np.empty(len(ids), np.int64)
             rank[np.lexsort((docs, ids))] = np.arange(len(ids))
             both = found["gram"] * 3 + found["bytes"]
@@ -162,7 +188,7 @@ def _named_runs(batch: pa.RecordBatch, held: np.ndarray) -> dict[str, np.ndarray
 def _differing_runs(rows: DataFrame, held: np.ndarray) -> DataFrame:
     """The bytes of runs that share a gram but are not equal, from one more pass over the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=RUN_BYTES):
             found, (data, at) = _named_runs(batch, held), utf8(batch.column("text"))
             begin, who = at[found["text"]] + found["start"], pa.array(found["text"])
             yield pa.RecordBatch.from_arrays(
@@ -175,7 +201,7 @@ def _differing_runs(rows: DataFrame, held: np.ndarray) -> DataFrame:
 def _single_strings(rows: DataFrame, held: np.ndarray, only: np.ndarray | None = None) -> DataFrame:
     """(string, id, doc, start): hashes of the strings of the runs in ``held``; of these, those in ``only``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=RUN_BYTES):
             found, (data, at) = _named_runs(batch, held), utf8(batch.column("text"))
             row = np.repeat(np.arange(len(found["n"])), found["n"])
             start = found["start"][row] + np.arange(len(row)) - (np.cumsum(found["n"]) - found["n"])[row]
@@ -234,12 +260,13 @@ def repeated_strings(rows: DataFrame) -> DataFrame:
     """(id, doc, start, n): all 100-byte strings of rows (id, doc, text) that an earlier place has."""
     gram, equal = Window.partitionBy("gram"), Window.partitionBy("gram", "bytes").orderBy("id", "doc", "place")
     own = F.struct("id", "doc", "place")
-    filed = (_filed_runs(rows)
+    filed = (_filed_runs(rows, _shared_grams(rows))
              .withColumn("later", F.expr("place & 1 = 1") | (F.first(own).over(equal) != own))
              .withColumns({"low": F.min("bytes").over(gram), "high": F.max("bytes").over(gram), "runs": F.count("*").over(gram)})
              .where("later or low <> high"))
     filed = stored(filed.select("id", "doc", F.expr("place >> 8").alias("start"), F.expr("place >> 1 & 127").alias("n"), "later",
                                      F.expr(RUN_NAME).alias("name"), (F.col("runs") > GROUP_RUNS).alias("common")))
+    free_shuffles(rows.sparkSession)
     differing = filed.where("not later and not common")
     tasks = 1 + (differing.agg(F.sum("n")).first()[0] or 0) // TASK_SUFFIXES
     found = (_differing_runs(rows, bit_filter(differing.select("name"))).withColumn("task", F.pmod(F.xxhash64("gram"), F.lit(tasks)))
@@ -261,7 +288,15 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = docs.select(F.col(id_col).alias("own"), key.alias("id"), F.hash(text_col).alias("doc"),
                        F.coalesce(text_col, F.lit("")).alias("text"))
     found = repeated_strings(rows.select("id", "doc", "text"))
-    spans = found.groupBy("id", "doc").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("spans"))
+    spans = stored(found.groupBy("id", "doc").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("spans")))
+    del found
+    free_shuffles(docs.sparkSession)
+    name = F.xxhash64("id", "doc")
+    held = bit_filter(spans.select(name.alias("name")))
+
+    @F.pandas_udf("boolean")
+    def repeats(names: pd.Series) -> pd.Series:
+        return pd.Series(holds(held, names.to_numpy()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -278,7 +313,12 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch.column("own"), *columns], ["own", "n_bytes", "n_removed", "n_spans", "kept"])
 
     schema = rows.select("own").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
-    return rows.join(spans, ["id", "doc"], "left").select("own", "text", "spans").mapInArrow(cut, schema).withColumnRenamed("own", id_col)
+    # Only texts that may have repeats are shuffled to meet their spans; the others stay whole, and where they are.
+    rows = rows.withColumn("repeats", repeats(name))
+    changed = rows.where("repeats").join(spans, ["id", "doc"], "left").select("own", "text", "spans").mapInArrow(cut, schema)
+    whole = rows.where("not repeats").select("own", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+                                             F.lit(0).cast("long").alias("n_spans"), F.col("text").cast("binary").alias("kept"))
+    return changed.union(whole).withColumnRenamed("own", id_col)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -214,6 +214,15 @@ def test_repeated_strings_by_bytes(docs, texts):
         Counter((i, *want[-1 if i is None else i, t or ""]) for i, t in texts)
 
 
+def test_runs_that_nothing_can_equal_are_not_shuffled(spark):
+    rng = np.random.default_rng(3)
+    text = lambda: " ".join(map(str, rng.integers(0, 10 ** 9, 40)))
+    shared = text()
+    rows = spark.createDataFrame([(i, 0, text() if i > 1 else shared) for i in range(200)], "id long, doc int, text string")
+    filed = suffixes._filed_runs(rows, suffixes._shared_grams(rows))
+    assert {r.id for r in filed.select("id").distinct().collect()} == {0, 1}
+
+
 def test_suffixes_of_very_common_grams_are_split(spark, monkeypatch, docs):
     plain = Counter(map(str, suffixes.without_repeated_strings(docs).drop("kept").collect()))
     monkeypatch.setattr(suffixes, "GROUP_RUNS", 1)
