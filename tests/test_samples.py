@@ -2,6 +2,7 @@
 
 import math
 import random
+import tempfile
 
 import numpy as np
 import pytest
@@ -89,6 +90,42 @@ def test_knn_leaves_far_blocks_out(spark):
     assert further.count() < 400 * (blocks - 1) / 3
 
 
+def test_knn_brings_few_wide_rows_together(spark):
+    """Made-up wide rows: a query meets a block of many rows once, not each small part of it."""
+    rng = np.random.default_rng(7)
+    df = spark.createDataFrame([(i, "c", rng.normal(size=60).tolist()) for i in range(3000)], "sample_id long, label string, vec array<double>")
+    _, further, _ = knn_visits(df, df, ["label"], "sample_id", "vec", 4)
+    assert further is None or further.count() < 3000
+    got = knn_within(df.where("sample_id < 40"), df, ["label"], "sample_id", "vec", 4, block=500).collect()
+    x = np.array([r["vec"] for r in df.orderBy("sample_id").collect()])
+    far = [np.linalg.norm(x - x[i], axis=1) for i in range(40)]
+    want = {(i, n + 1): int(near) for i, d in enumerate(far) for n, near in enumerate(np.argsort(d)[1:5])}
+    assert {(r["sample_id"], r["rank"]): r["neighbour_id"] for r in got} == want
+
+
+def test_a_stopped_fold_store_goes_on_where_it_was(spark, table_dir):
+    d = table_dir("history_samples", [r[:3] + ("chapter",) + r[4:] for r in _windows([60, 30])], HISTORY_SAMPLES)
+    built, store = [], tempfile.mkdtemp(prefix="carepath-folds-")
+
+    def balance(train, stop_after=None):
+        if len(built) == stop_after:
+            raise RuntimeError("stopped for the test")
+        built.append(train)
+        return B.random_oversample(train)
+
+    def stopped(train):
+        return balance(train, 2)
+
+    stopped.__name__ = balance.__name__
+    with pytest.raises(RuntimeError):
+        P.materialize_balanced_folds(spark, d, balance_fn=stopped, store=store)
+    folds = P.materialize_balanced_folds(spark, d, balance_fn=balance, store=store)
+    assert len(built) == 5 and folds.select("fold").distinct().count() == 5
+    assert folds.where("patient is null").count() == 0
+    P.materialize_balanced_folds(spark, d, balance_fn=balance, store=store)
+    assert len(built) == 5
+
+
 @pytest.mark.parametrize("together", [splits.DEALT_TOGETHER, 60])
 def test_group_folds_keep_class_shares(spark, monkeypatch, together):
     monkeypatch.setattr(splits, "DEALT_TOGETHER", together)
